@@ -118,3 +118,8 @@ def display_badge(mean_sentiment: Column | str) -> Column:
     """Display badge of a 0-1 sentiment score: >= 0.6 positive, <= 0.4 negative."""
     m = _col(mean_sentiment)
     return F.when(m >= 0.6, "positive").when(m <= 0.4, "negative").otherwise("neutral")
+
+
+def round_half_up(c: Column | str, digits: int = 0) -> Column:
+    """Round half away from zero on the decimal value of a double (not its binary value)."""
+    return F.round(_col(c).cast("decimal(38,12)"), digits).cast("double")
