@@ -1 +1 @@
-"""ml"""
+"""MLlib feature pipelines, linear-algebra helpers and models."""

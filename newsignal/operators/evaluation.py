@@ -54,11 +54,11 @@ def per_label_scores(counts: DataFrame, group: str = "model_version") -> DataFra
     return out.withColumn("f1", f1)
 
 
-def classification_metrics(pairs: DataFrame, group: str = "model_version") -> DataFrame:
+def classification_metrics(pairs: DataFrame, group: str = "model_version", binary_rule: bool = True) -> DataFrame:
     """n, accuracy and support-weighted precision/recall/F1 per group.
 
-    With exactly two labels present the three are those of the positive
-    label: POSITIVE, or lacking it the alphabetically last label.
+    With ``binary_rule`` and exactly two labels present, the three are those
+    of the positive label: POSITIVE, or lacking it the alphabetically last.
     """
     counts = confusion_counts(pairs, group)
     per = per_label_scores(counts, group)
@@ -72,7 +72,7 @@ def classification_metrics(pairs: DataFrame, group: str = "model_version") -> Da
         F.max_by(F.struct("precision", "recall", "f1"),
                  F.struct((F.col("label") == "POSITIVE").alias("_isp"), F.col("label"))).alias("_pos"),
     )
-    binary = F.col("_labels") == 2
+    binary = (F.col("_labels") == 2) & F.lit(binary_rule)
     return tot.select(
         group,
         F.col("n").cast("long").alias("n"),
@@ -128,3 +128,10 @@ def cross_entropy(rows: DataFrame, group: str = "model_version", probs: str = "p
         F.avg(-F.log(clamped)).alias("cross_entropy"),
         F.avg(hit).alias("accuracy"),
     )
+
+
+def metric_rows(metrics: DataFrame, names: list[str], **fixed: str) -> DataFrame:
+    """Long (…fixed…, metric, value) rows of a one-row-per-group metric table."""
+    stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names]))
+    cols = [F.lit(v).alias(k) for k, v in fixed.items()]
+    return metrics.select(*cols, stacked.alias("_m")).select(*fixed.keys(), "_m.metric", "_m.value")
