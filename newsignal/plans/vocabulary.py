@@ -48,3 +48,23 @@ def term_counts(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame
 def tfidf(spark: SparkSession, data_dir: str, top: int = 1000) -> DataFrame:
     """Long-form TF-IDF weights of unigrams and bigrams over the top corpus grams."""
     return V.tfidf(processed_docs(spark, data_dir), top).select("news_id", "term", "weight")
+
+
+def score_sequences(spark: SparkSession, data_dir: str, make_predict_fn=None, length: int = 200,
+                    num_words: int = 20000) -> DataFrame:
+    """Sentiment probabilities of padded id sequences from a batch sequence model.
+
+    Without ``make_predict_fn`` the model is a bag-of-ids naive Bayes fitted
+    on the articles with a valid vendor label.
+    """
+    from newsignal.ml import sequences as SQ
+
+    docs = processed_docs(spark, data_dir)
+    vocab = V.build_vocabulary(docs, num_words)
+    seqs = V.encode_sequences(docs, vocab, length)
+    if make_predict_fn is None:
+        labels = articles(spark, data_dir, "news_id", "sentiment").select(
+            "news_id", S.label_code(S.normalize_label("sentiment")).alias("code")
+        ).where(F.col("code").isNotNull())
+        make_predict_fn = SQ.id_bayes_model(SQ.fit_id_bayes(seqs, labels, num_words + 1))
+    return SQ.score_sequences(seqs, make_predict_fn, length)
