@@ -97,9 +97,18 @@ def argmax_position(probs: Column | str) -> Column:
     return F.array_position(p, F.array_max(p)).cast("int")
 
 
+def label_at(labels, position: Column) -> Column:
+    """Label at a 1-based position; null for a null position.
+
+    ``element_at`` over a literal array does not return null for a null index,
+    so the guard is explicit.
+    """
+    return F.when(position.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in labels]), position))
+
+
 def decode_label(probs: Column | str, labels=LABELS) -> Column:
     """Label at the arg-max position of a probability vector."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), argmax_position(probs))
+    return label_at(labels, argmax_position(probs))
 
 
 def recommendation_band(score: Column | str) -> Column:

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from newsignal.functions.sentiment import label_at
 from pyspark.sql import types as T
 
 from newsignal.functions.sentiment import LABELS
@@ -73,4 +75,4 @@ def score_sequences(sequences: DataFrame, make_predict_fn, length: int = 200, ba
     probs = udf(F.col("sequence").cast("array<int>"))
     out = sequences.select("news_id", probs.alias("probabilities"))
     pos = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
-    return out.withColumn("label", F.element_at(F.array(*[F.lit(x) for x in LABELS]), pos))
+    return out.withColumn("label", label_at(LABELS, pos))
