@@ -24,6 +24,10 @@ WHITE_SPACE = (
 )
 NON_SPACE = f"[^{WHITE_SPACE}]"
 
+# White space outside ASCII, and ASCII white space.
+WIDE_SPACE = r"\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+ASCII_SPACE = r"\t\n\x{0B}\f\r "
+
 # Cleaning patterns, applied in this order to lower-cased text.
 URL_PATTERN = f"http{NON_SPACE}+|www{NON_SPACE}+|https{NON_SPACE}+"
 TAG_PATTERN = r"<[^\n]*?>"
@@ -62,8 +66,12 @@ def clean_text(text: Column | str) -> Column:
     c = F.lower(F.coalesce(_col(text), F.lit("")))
     c = F.regexp_replace(c, URL_PATTERN, "")
     c = F.regexp_replace(c, TAG_PATTERN, "")
-    c = F.regexp_replace(c, NON_LETTER_PATTERN, "")
-    c = F.regexp_replace(c, SPACE_RUN_PATTERN, " ")
+    # Same result as deleting NON_LETTER_PATTERN and collapsing SPACE_RUN_PATTERN,
+    # but Java scans ASCII-only classes far faster than negated Unicode ranges:
+    # wide white space becomes a space first, then the rest is ASCII work.
+    c = F.regexp_replace(c, f"[{WIDE_SPACE}]+", " ")
+    c = F.regexp_replace(c, f"[^a-z{ASCII_SPACE}]+", "")
+    c = F.regexp_replace(c, f"[{ASCII_SPACE}]+", " ")
     return F.trim(c)
 
 

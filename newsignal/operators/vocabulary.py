@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsignal.functions.stopwords import ENGLISH_STOP_WORDS
+from newsignal.session import cut_lineage
 
 
 def corpus_counts(tokens: DataFrame, token_col: str = "token") -> DataFrame:
@@ -41,7 +42,12 @@ def build_vocabulary(docs: DataFrame, num_words: int = 20000) -> DataFrame:
 
 
 def encode_sequences(docs: DataFrame, vocab: DataFrame, length: int = 200) -> DataFrame:
-    """Id sequence per article: first ``length`` tokens, unknown 1, right-padded with 0."""
+    """Id sequence per article: first ``length`` tokens, unknown 1, right-padded with 0.
+
+    Only the first ``length`` tokens are looked up; the lookup is a broadcast
+    join against the vocabulary (bounded by num_words), and the ids are
+    re-assembled per article without a shuffle (rows stay partitioned by news_id).
+    """
     first = docs.select("news_id", F.slice("tokens", 1, length).alias("t"))
     exploded = first.select("news_id", F.posexplode_outer("t").alias("pos", "word"))
     ids = exploded.join(F.broadcast(vocab.select("word", "word_id")), "word", "left")
@@ -75,7 +81,8 @@ def with_bigrams(terms: Column) -> Column:
 def term_counts(docs: DataFrame, top: int = 100) -> DataFrame:
     """(news_id, term, count) over the ``top`` most frequent terms, count > 0."""
     terms = docs.select("news_id", F.explode(vector_terms(F.col("processed_content"))).alias("term"))
-    per_doc = terms.groupBy("news_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
+    # Counted once and checkpointed: both the vocabulary and the output read it.
+    per_doc = cut_lineage(terms.groupBy("news_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count")))
     totals = per_doc.groupBy("term").agg(F.sum("count").alias("total"))
     vocab = top_terms(totals, top, "term")
     return per_doc.join(F.broadcast(vocab.select("term")), "term").select("news_id", "term", "count")
@@ -87,7 +94,9 @@ def tfidf(docs: DataFrame, top: int = 1000) -> DataFrame:
     Also returns ``term_index`` (0-based vocabulary position) for matrix use.
     """
     grams = docs.select("news_id", F.explode(with_bigrams(vector_terms(F.col("processed_content")))).alias("term"))
-    per_doc = grams.groupBy("news_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    # Counted once and checkpointed (keeping the news_id partitioning): the
+    # vocabulary, the document frequencies and the weights all read it.
+    per_doc = cut_lineage(grams.groupBy("news_id", "term").agg(F.count(F.lit(1)).alias("tf")))
     totals = per_doc.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     vocab = top_terms(totals, top, "term")
     n = docs.agg(F.count(F.lit(1)).alias("_n"))
@@ -95,7 +104,5 @@ def tfidf(docs: DataFrame, top: int = 1000) -> DataFrame:
         "term", "term_index", (F.log((1 + F.col("_n")) / (1 + F.col("df"))) + 1).alias("idf")
     )
     raw = per_doc.join(F.broadcast(idf), "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = raw.groupBy("news_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
-    return raw.join(norm, "news_id").select(
-        "news_id", "term", "term_index", (F.col("raw") / F.col("_norm")).alias("weight")
-    )
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("news_id")))
+    return raw.select("news_id", "term", "term_index", (F.col("raw") / norm).alias("weight"))

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from newsignal.ml import svd as SVD
 from newsignal.operators.vocabulary import tfidf
 from newsignal.plans.vocabulary import processed_docs
+from newsignal.session import cut_lineage
 
 
 def svd_features(spark: SparkSession, data_dir: str, k: int = 100, top: int = 1000) -> DataFrame:
     """Projection of each article's TF-IDF vector onto the top-k right singular vectors."""
-    docs = processed_docs(spark, data_dir).select("news_id", "processed_content").persist()
-    long_form = tfidf(docs, top).persist()
+    docs = cut_lineage(processed_docs(spark, data_dir).select("news_id", "processed_content"))
+    long_form = cut_lineage(tfidf(docs, top))
     size = top
-    vectors = SVD.article_vectors(long_form).persist()
+    vectors = cut_lineage(SVD.article_vectors(long_form))
     n_rows = docs.count()
     basis = SVD.fit_basis(SVD.gram_matrix(vectors, size), SVD.column_sums(long_form, size), n_rows, k)
     kk = basis.components.shape[1]

@@ -25,7 +25,10 @@ def build_vocabulary(spark: SparkSession, data_dir: str, num_words: int = 20000)
 
 def encode_sequences(spark: SparkSession, data_dir: str, length: int = 200, num_words: int = 20000) -> DataFrame:
     """Fixed-length id sequence of each article's processed text."""
-    docs = processed_docs(spark, data_dir)
+    from newsignal.session import cut_lineage
+
+    # Tokens are needed twice (vocabulary, then encoding): computed once.
+    docs = cut_lineage(processed_docs(spark, data_dir).select("news_id", "tokens"))
     return V.encode_sequences(docs, V.build_vocabulary(docs, num_words), length)
 
 
@@ -58,8 +61,9 @@ def score_sequences(spark: SparkSession, data_dir: str, make_predict_fn=None, le
     on the articles with a valid vendor label.
     """
     from newsignal.ml import sequences as SQ
+    from newsignal.session import cut_lineage
 
-    docs = processed_docs(spark, data_dir)
+    docs = cut_lineage(processed_docs(spark, data_dir).select("news_id", "tokens"))
     vocab = V.build_vocabulary(docs, num_words)
     seqs = V.encode_sequences(docs, vocab, length)
     if make_predict_fn is None:
