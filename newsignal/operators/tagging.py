@@ -75,14 +75,19 @@ def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def matched_names(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Kept name matches per article: (news_id, symbols of the kept names)."""
+def matched_names(articles: DataFrame, dictionary: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Kept name matches per article: (news_id, *carry, mentioned_companies).
+
+    ``carry`` columns are per-article attributes passed through (grouped with
+    news_id, on which they depend), so callers need no join back to the
+    articles and the feed is shuffled only once.
+    """
     patterns = _maybe_broadcast(name_patterns(dictionary), BROADCAST_MAX_NAMES)
     runs = articles.select(
-        "news_id",
+        "news_id", *carry,
         F.regexp_extract_all(article_text("title", "content"), F.lit(RUN_PATTERN), 0).alias("runs"),
     )
-    probes = runs.select("news_id", "runs", F.posexplode("runs").alias("pos0", "run"))
+    probes = runs.select("news_id", *carry, "runs", F.posexplode("runs").alias("pos0", "run"))
     cand = probes.join(patterns, probes.run == patterns.first_run)
     i = F.col("pos0") + 1
     end_i = i + F.col("core_len") - 1
@@ -99,7 +104,7 @@ def matched_names(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
         & ((F.length(prv) > F.length("head")) | (i - 1 == 1))
     )
     hits = cand.where(core_ok & tail_ok & head_ok).select(
-        "news_id",
+        "news_id", *carry,
         # Positions in half-run units, so a head or tail owns part of a neighbour run.
         (i * 2 - F.when(F.col("head") != "", 1).otherwise(0)).alias("start"),
         (end_i * 2 + F.when(F.col("tail") != "", 1).otherwise(0)).alias("end"),
@@ -119,7 +124,7 @@ def matched_names(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
         ).otherwise(acc),
         lambda acc: F.array_sort(F.array_distinct(acc["kept"])),
     )
-    return hits.groupBy("news_id").agg(resolved.alias("mentioned_companies"))
+    return hits.groupBy("news_id", *carry).agg(resolved.alias("mentioned_companies"))
 
 
 def tag_companies(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -130,8 +135,8 @@ def tag_companies(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def mention_pairs(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per (news_id, symbol) the article mentions; articles without mentions add nothing."""
-    return matched_names(articles, dictionary).select(
-        "news_id", F.explode("mentioned_companies").alias("symbol")
+def mention_pairs(articles: DataFrame, dictionary: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (news_id, symbol, *carry) the article mentions; articles without mentions add nothing."""
+    return matched_names(articles, dictionary, carry).select(
+        "news_id", F.explode("mentioned_companies").alias("symbol"), *carry
     )

@@ -21,21 +21,20 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_dictionary(tables.companies(spark, data_dir))
 
 
-def mentions(spark: SparkSession, data_dir: str, cur: DataFrame | None = None) -> DataFrame:
+def mentions(spark: SparkSession, data_dir: str, cur: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     cur = cur if cur is not None else articles(spark, data_dir, "news_id", "title", "content")
-    return mention_pairs(cur, dictionary(spark, data_dir))
+    return mention_pairs(cur, dictionary(spark, data_dir), carry)
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(article, ticker) rows with compound, label and published date."""
+    """(article, ticker) rows with compound, label and published date, from one pass over the feed."""
     from newsignal.functions.dates import parse_published_date
 
-    cur = articles(spark, data_dir)
-    attrs = cur.select(
-        "news_id", "compound", article_label("sentiment", "compound").alias("label"),
+    cur = articles(spark, data_dir).select(
+        "news_id", "title", "content", "compound", article_label("sentiment", "compound").alias("label"),
         parse_published_date("date").alias("published_date"),
     )
-    return mentions(spark, data_dir, cur.select("news_id", "title", "content")).join(attrs, "news_id")
+    return mentions(spark, data_dir, cur, carry=("compound", "label", "published_date"))
 
 
 def scored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
