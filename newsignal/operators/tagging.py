@@ -1,8 +1,7 @@
 """Company tagging: which dictionary companies does an article name?
 
-Rule (the engine's own, since only the output contract is fixed): a
-dictionary name matches where it occurs exactly, case-sensitive, with no
-letter, digit or underscore just before or after it.  Scanning left to right,
+Rule: a dictionary name matches where it occurs exactly, case-sensitive,
+with no letter, digit or underscore just before or after it.  Scanning left to right,
 the longest name at each position wins and matches do not overlap.
 
 Plan: text is cut into maximal runs of word and non-word characters.  A name
