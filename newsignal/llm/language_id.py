@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsignal.llm.buffers import slices, text_bytes
 
@@ -118,22 +119,24 @@ def fit_language_model(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", evidence: int = 40
+    docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text", evidence: int = 40
 ) -> DataFrame:
-    """``id_col``, lang_pred and score for each row of ``docs``, from its whole text.
+    """The columns ``keep`` with lang_pred and score for each row of ``docs``, from its whole text.
 
     The score is the posterior of the best language, with the text's n-grams
     weighed as ``evidence`` of them, so that it stays informative for long
     texts.  Null texts and texts without a letter get ``und`` and 0.  Repeated
     rows are scored each; other columns aren't read.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
+    read = docs.select(*keep, F.col(text_col).alias("__text"))
+    schema = T.StructType([*read.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             best, top = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-            for lo, hi, data, offsets in slices(*text_bytes(batch.column(1))):
+            for lo, hi, data, offsets in slices(*text_bytes(batch.column(len(keep)))):
                 ends, grams, counts = ngram_buckets(data, offsets, model.buckets)
                 full = np.flatnonzero(counts)
                 if not len(full) or not model.languages:
@@ -145,6 +148,6 @@ def identify_language(
                 x = total[full] * np.minimum(1, evidence / counts[full])[:, None] + model.log_prior
                 p = np.exp(x - x.max(1, keepdims=True))
                 best[lo + full], top[lo + full] = p.argmax(1), p.max(1) / p.sum(1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(top)], [id_col, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(names[best], pa.string()), pa.array(top)], schema.names)
 
-    return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, lang_pred string, score double")
+    return read.mapInArrow(score, schema)

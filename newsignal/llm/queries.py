@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsignal.llm.embedding_dedup import near_duplicate_vectors
 from newsignal.llm.language_id import fit_language_model, identify_language
 from newsignal.llm.mixing import mix_sources
+from newsignal.llm.ngram_join import ngram_classes
+from newsignal.llm.personal_data import KINDS, find_personal_data, train_tagger
+from newsignal.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
 from newsignal.llm.quality_rules import apply_quality_rules
+from newsignal.llm.substring_dedup import remove_repeated_strings
 from newsignal.llm.toxicity import fit_toxicity_model, score_toxicity
 from newsignal.llm.url_reputation import UrlRule, judge_urls, page_outcome
 from newsignal.sources.tables import table_path
@@ -41,6 +47,23 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_table(spark, data_dir, "documents"))
 
 
+def tokenizer_path() -> str:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and score of every document in pieces, how clear its segmentation is, and whether decoding gives the text back."""
+    vocabulary = load_vocabulary(tokenizer_path())
+    encoded = encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, n_best=2)
+    second = F.get("others", F.lit(0))
+    return decode_pieces(encoded, vocabulary).select(
+        "doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "score",
+        second["score"].alias("second_score"), F.xxhash64(second["ids"]).alias("second_ids_hash"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three of four folds of the documents with a language."""
     docs = _table(spark, data_dir, "documents")
@@ -48,6 +71,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return ngram_classes(_table(spark, data_dir, "documents"), n=4, percent=85)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     judged = apply_quality_rules(_table(spark, data_dir, "documents"))
@@ -69,3 +97,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(_fold("doc_id", 5) != 0)
     scored = score_toxicity(docs, fit_toxicity_model(known))
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: numbers of regular forms by kind, and the places of all."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, train_tagger(docs))
+    regular = F.filter("spans", lambda s: s["regular"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(regular, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(regular), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    found = remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
