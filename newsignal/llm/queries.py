@@ -105,7 +105,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(docs, train_tagger(docs))
     regular = F.filter("spans", lambda s: s["regular"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(regular, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(F.filter(regular, lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(regular), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
