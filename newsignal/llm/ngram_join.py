@@ -189,7 +189,7 @@ def ngram_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     packed = cut_lineage(rows.mapInArrow(outline, PACKED))
     about = packed.where("range = -1").mapInArrow(unpack, "id long, size int, sampled int, print long")
-    again = repeated_keys(packed.where("range >= 0")).groupBy("owner").agg(F.sum("n").alias("n"))
+    again = repeated_keys(packed.where("range >= 0"), ranges).select("owner", "n")
     missed = F.floor(F.col("size") * (100 - percent) / 100)
     alive = about.where("id is not null and size > 0").join(again, F.col("id") == F.col("owner"), "left").where(F.col("sampled") - F.coalesce("n", F.lit(0)) <= missed)
     classes = cut_lineage(alive.groupBy("size", "print").agg(F.min("id").alias("first")))

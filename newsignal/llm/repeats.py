@@ -55,8 +55,14 @@ def pack_keys(owners: np.ndarray, keys: np.ndarray, tags: np.ndarray, ranges: in
     return pa.RecordBatch.from_arrays([pa.array(cols[0], pa.int32()), *(pa.array(c, pa.binary()) for c in cols[1:])], _NAMES)
 
 
-def repeated_keys(packed: DataFrame) -> DataFrame:
-    """owner, n and tags (packed uint32) of the keys that occur more than once, in a few rows for each owner."""
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of equal values begin, and their lengths."""
+    cuts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
+    return cuts, np.diff(np.append(cuts, len(values)))
+
+
+def repeated_keys(packed: DataFrame, ranges: int) -> DataFrame:
+    """owner, n and tags (packed uint32) of the keys that occur more than once: one row for each owner that has any."""
 
     def find(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -64,21 +70,35 @@ def repeated_keys(packed: DataFrame) -> DataFrame:
         keys, shared = read("keys", np.uint32), read("shared", np.uint32)
         ordered = np.sort(np.concatenate(keys + shared))
         again = np.unique(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], *shared]))
-        out = []
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for own, counts, k, tags in zip(read("owners", np.int64), read("counts", np.int32), keys, read("tags", np.uint32), strict=True):
-            hit = np.ones(len(tags), bool)
-            if len(k) and len(again):
-                hit = again[np.minimum(np.searchsorted(again, k), len(again) - 1)] == k
-            elif len(k):
-                continue
-            total = np.concatenate([[0], np.cumsum(hit)])
-            ends = total[np.concatenate([[0], np.cumsum(counts)])]
-            some, flat = np.flatnonzero(np.diff(ends)), tags[hit].tobytes()
-            out += [(int(own[i]), int(ends[i + 1] - ends[i]), flat[4 * ends[i] : 4 * ends[i + 1]]) for i in some]
-        cols = list(zip(*out, strict=True)) or [()] * 3
-        return pa.table([pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int64()), pa.array(cols[2], pa.binary())], ["owner", "n", "tags"])
-
-    return packed.groupBy("range").applyInArrow(find, "owner long, n long, tags binary")
+            hit = np.ones(len(tags), bool)  # without keys, they are settled
+            if len(k):
+                hit = again[np.minimum(np.searchsorted(again, k), len(again) - 1)] == k if len(again) else ~hit
+            hits.append((np.repeat(own, counts)[hit], tags[hit]))
+        own, tags = map(np.concatenate, zip(*hits, strict=True))
+        order = np.lexsort((own, own % ranges))
+        own, tags = own[order], tags[order]
+        cuts, sizes = _runs(own % ranges)
+        out = []
+        for lo, n in zip(cuts, sizes, strict=True):
+            starts, counts = _runs(own[lo : lo + n])
+            out.append((int(own[lo] % ranges), own[lo + starts].tobytes(), counts.astype(np.int32).tobytes(), tags[lo : lo + n].tobytes()))
+        cols = list(zip(*out, strict=True)) or [()] * 4
+        return pa.table([pa.array(cols[0], pa.int32()), *(pa.array(c, pa.binary()) for c in cols[1:])], ["part", "owners", "counts", "tags"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        own, counts, tags = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("owners", np.int64), ("counts", np.int32), ("tags", np.uint32)))
+        own = np.repeat(own, counts)
+        order = np.argsort(own, kind="stable")
+        own, flat = own[order], tags[order].tobytes()
+        cuts, sizes = _runs(own)
+        parts = [flat[4 * lo : 4 * (lo + n)] for lo, n in zip(cuts.tolist(), sizes.tolist(), strict=True)]
+        return pa.table([pa.array(own[cuts]), pa.array(sizes), pa.array(parts, pa.binary())], ["owner", "n", "tags"])
+
+    found = packed.groupBy("range").applyInArrow(find, "part int, owners binary, counts binary, tags binary")
+    return found.groupBy("part").applyInArrow(merge, "owner long, n long, tags binary")
 
 
 def corpus_bytes(docs: DataFrame, text_col: str) -> int:

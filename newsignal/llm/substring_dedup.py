@@ -169,8 +169,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     same = rows.where(F.octet_length("text") >= length).select(F.md5("text").alias("text"), place.alias("place"))
     firsts = cut_lineage(same.groupBy("text").agg(F.min("place.id").alias("id"), F.min("place").alias("place"), F.count("*").alias("n")))
     single = firsts.select(F.col("place.row").alias("row"))
-    again = repeated_keys(rows.select("row", "text").mapInArrow(outline, PACKED)).where("n > 0")
-    tagged = again.groupBy("owner").agg(F.collect_list("tags").alias("tags")).join(single.withColumnRenamed("row", "owner"), "owner", "left_semi")
+    again = repeated_keys(rows.select("row", "text").mapInArrow(outline, PACKED), ranges)
+    tagged = again.select("owner", "tags").join(single.withColumnRenamed("row", "owner"), "owner", "left_semi")
 
     def bring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +178,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             for lo, hi, data, offsets in slices(*text_bytes(batch.column(2))):
                 key, text, at, count = stretches(data, offsets, length)
                 begins = np.searchsorted(text, np.arange(hi - lo))
-                tags = [np.frombuffer(b"".join(t), np.uint32).astype(np.int64) for t in batch.column(3)[lo:hi].to_pylist()]
+                tags = [np.frombuffer(t, np.uint32).astype(np.int64) for t in batch.column(3)[lo:hi].to_pylist()]
                 pick = np.sort(np.concatenate([b + t for b, t in zip(begins, tags, strict=True)]))
                 raw = data.tobytes()
                 parts = [raw[a : a + c + length - 1] for a, c in zip(at[pick].tolist(), count[pick].tolist(), strict=True)]
