@@ -184,13 +184,14 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 parts = [raw[a : a + c + length - 1] for a, c in zip(at[pick].tolist(), count[pick].tolist(), strict=True)]
                 # A stretch that the same text holds before is known to repeat; its bytes stay here.
                 held: set[tuple[int, bytes]] = set()
-                sizes = [len(p) for p in parts]
+                sizes, keys = [len(p) for p in parts], key[pick].view(np.int64)
                 for k, named in enumerate(zip(text[pick].tolist(), parts, strict=True)):
                     if named in held:
                         parts[k] = b""
+                        keys[k] = own[lo + named[0]]  # meets nothing, so it can go anywhere
                     held.add(named)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[pick].view(np.int64)), pa.array(ids[lo + text[pick]]), pa.array(own[lo + text[pick]]), pa.array(at[pick] - offsets[text[pick]]), pa.array(parts, pa.binary()), pa.array(sizes, pa.int64())],
+                    [pa.array(keys), pa.array(ids[lo + text[pick]]), pa.array(own[lo + text[pick]]), pa.array(at[pick] - offsets[text[pick]]), pa.array(parts, pa.binary()), pa.array(sizes, pa.int64())],
                     ["key", "id", "row", "start", "part", "size"],
                 )
 
