@@ -35,8 +35,9 @@ def article_vectors(long_form: DataFrame, index: str = "term_index", weight: str
 
 def _dense(pdf: pd.DataFrame, size: int) -> np.ndarray:
     m = np.zeros((len(pdf), size))
-    for r, (idx, val) in enumerate(zip(pdf["idx"], pdf["val"])):
-        m[r, np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
+    if len(pdf):
+        rows = np.repeat(np.arange(len(pdf)), pdf["idx"].map(len))
+        m[rows, np.concatenate(pdf["idx"].to_numpy()).astype(np.int64)] = np.concatenate(pdf["val"].to_numpy())
     return m
 
 
@@ -79,8 +80,9 @@ def fit_basis(gram: np.ndarray, sums: np.ndarray, n_rows: int, k: int) -> SvdBas
     order = np.argsort(evals)[::-1]
     evals, evecs = np.clip(evals[order], 0.0, None), evecs[:, order]
     sigma = np.sqrt(evals)
-    tol = sigma[0] * max(gram.shape) * np.finfo(float).eps if len(sigma) else 0.0
-    rank = int(np.sum(sigma > tol))
+    # Rounding errors are relative to the largest eigenvalue, not to its root.
+    tol = evals[0] * max(gram.shape) * np.finfo(float).eps if len(evals) else 0.0
+    rank = int(np.sum(evals > tol))
     k = min(k, rank)
     comps = evecs[:, :k].copy()
     for c in range(k):

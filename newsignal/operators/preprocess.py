@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,8 @@ from pyspark.sql import functions as F
 from newsignal.functions.stopwords import ENGLISH_STOP_WORDS
 from newsignal.functions.text import clean_text, remove_stop_words, word_tokens
 
-# Lexicons up to this size are applied in-line: a hashed membership test
-# per token, then a lookup only for the listed words.  Larger ones are
-# applied by a join on (article, position).
-INLINE_LEXICON_MAX = 5_000
+# Lexicon entries in one part of the lookup; a part is searched from end to end.
+PART_SIZE = 16
 
 
 def filtered_tokens(text: Column | str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> Column:
@@ -21,35 +20,22 @@ def filtered_tokens(text: Column | str, stop_words: Sequence[str] = ENGLISH_STOP
 
 
 def lemmatize_inline(tokens: Column, pairs: list[tuple[str, str]]) -> Column:
+    """Replace listed words by their lemmas: a hashed membership test, then a lookup in the word's own part."""
+    n = max(1, len(pairs) // PART_SIZE)
+    parts: list[list[str]] = [[] for _ in range(n)]
+    for word, lemma in pairs:
+        parts[zlib.crc32(word.encode()) % n] += [word, lemma]
+    maps = F.array(*[F.create_map(*map(F.lit, p)).cast("map<string,string>") for p in parts])
     words = [w for w, _ in pairs]
-    lookup = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
     return F.transform(
-        tokens, lambda t: F.when(t.isin(words), F.try_element_at(lookup, t)).otherwise(t)
+        tokens, lambda t: F.when(t.isin(words), F.try_element_at(F.get(maps, (F.crc32(t) % n).cast("int")), t)).otherwise(t)
     )
 
 
-def lemmatize_by_join(df: DataFrame, tokens_col: str, lemmas: DataFrame) -> DataFrame:
-    """Order-preserving lemma replacement through a join; for large lexicons."""
-    exploded = df.select("news_id", F.posexplode(tokens_col).alias("_pos", "_tok"))
-    joined = exploded.join(lemmas.withColumnRenamed("word", "_tok"), "_tok", "left")
-    rebuilt = joined.groupBy("news_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("lemma", "_tok").alias("t")))), lambda s: s["t"]
-        ).alias("_lem")
-    )
-    return (
-        df.join(rebuilt, "news_id", "left")
-        .withColumn(tokens_col, F.coalesce("_lem", F.array().cast("array<string>")))
-        .drop("_lem")
-    )
-
-
-def lexicon_pairs(lemmas: DataFrame) -> list[tuple[str, str]] | None:
-    """The lexicon as (word, lemma) pairs when it is small enough to inline, else None."""
-    small = lemmas.select("word", "lemma").where(F.col("word").isNotNull()).limit(INLINE_LEXICON_MAX + 1).collect()
-    if len(small) > INLINE_LEXICON_MAX:
-        return None
-    return sorted({(r["word"], r["lemma"]) for r in small})
+def lexicon_pairs(lemmas: DataFrame) -> list[tuple[str, str]]:
+    """The lexicon as (word, lemma) pairs, the first lemma of each word; its size is that of a language's irregular forms."""
+    rows = lemmas.where("word is not null and lemma is not null").groupBy("word").agg(F.min("lemma").alias("lemma")).collect()
+    return sorted((r["word"], r["lemma"]) for r in rows)
 
 
 def add_processed_tokens(
@@ -62,10 +48,7 @@ def add_processed_tokens(
     """Add ``tokens`` (cleaned, stop words removed, lemmatized) and ``processed_content``."""
     pairs = lexicon_pairs(lemmas)
     toks = filtered_tokens(F.col(text_col), stop_words)
-    if pairs is not None:
-        df = articles.withColumn(out, lemmatize_inline(toks, pairs))
-    else:
-        df = lemmatize_by_join(articles.withColumn(out, toks), out, lemmas)
+    df = articles.withColumn(out, lemmatize_inline(toks, pairs))
     return df.withColumn("processed_content", F.array_join(out, " "))
 
 

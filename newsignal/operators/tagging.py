@@ -87,6 +87,8 @@ def matched_names(articles: DataFrame, dictionary: DataFrame, carry: tuple[str,
         F.regexp_extract_all(article_text("title", "content"), F.lit(RUN_PATTERN), 0).alias("runs"),
     )
     probes = runs.select("news_id", *carry, "runs", F.posexplode("runs").alias("pos0", "run"))
+    # Names start with a word; the spaces between words would be the hottest keys of the join.
+    probes = probes.where(F.col("run").rlike(WORD_RUN))
     cand = probes.join(patterns, probes.run == patterns.first_run)
     i = F.col("pos0") + 1
     end_i = i + F.col("core_len") - 1

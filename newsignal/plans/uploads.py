@@ -23,6 +23,6 @@ def batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_validated(spark: SparkSession, data_dir: str, accepted_path: str, rejected_path: str) -> DataFrame:
     """Write accepted records to the article table and rejects (with reason) to quarantine."""
     v = validate_article_batch(spark, data_dir).persist()
-    v.where(F.col("valid")).drop("valid", "reason").write.mode("append").parquet(accepted_path)
-    v.where(~F.col("valid")).write.mode("append").parquet(rejected_path)
+    v.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(accepted_path)
+    v.where(~F.col("valid")).write.mode("overwrite").parquet(rejected_path)
     return v

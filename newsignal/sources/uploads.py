@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsignal.functions.sentiment import round_half_up
+from newsignal.functions.text import trim_unicode
 
 ARTICLE_FIELDS = ("title", "content", "symbol", "date", "source")
 REQUIRED_FIELDS = ("title", "content")
@@ -28,6 +29,7 @@ def split_records(text: str | None) -> list[list[str]]:
         return []
     if text.startswith("﻿"):
         text = text[1:]
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     return [rec for rec in csv.reader(io.StringIO(text, newline="")) if rec]
 
 
@@ -39,7 +41,7 @@ def csv_records(texts: pd.Series) -> pd.Series:
 def parse_batches(batches: DataFrame) -> DataFrame:
     """One row per data record: batch_id, record_no, header names and raw fields."""
     recs = batches.select("batch_id", csv_records("csv_text").alias("_recs"))
-    header = F.transform(F.element_at("_recs", 1), lambda h: F.lower(F.trim(h)))
+    header = F.transform(F.element_at("_recs", 1), lambda h: F.lower(trim_unicode(h)))
     body = recs.select(
         "batch_id", header.alias("header"),
         F.posexplode(F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0)))).alias("_pos", "fields"),
@@ -50,7 +52,7 @@ def parse_batches(batches: DataFrame) -> DataFrame:
 def _field(name: str) -> Column:
     idx = F.array_position("header", F.lit(name)).cast("int")
     raw = F.when(idx > 0, F.try_element_at("fields", idx))
-    return F.nullif(F.trim(raw), F.lit(""))
+    return F.nullif(trim_unicode(raw), F.lit(""))
 
 
 def validate_records(records: DataFrame) -> DataFrame:
