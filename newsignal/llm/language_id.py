@@ -66,7 +66,7 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[
     n, letter = len(points), points != 32
     out, counts = [], np.zeros(len(offsets) - 1, np.int64)
     h, some = np.zeros(n, np.uint32), np.zeros(n, bool)
-    for k in range(1, max(ORDERS) + 1):
+    for k in range(1, min(n, max(ORDERS)) + 1):
         h[: n - k + 1] = h[: n - k + 1] * np.uint32(0x01000193) + points[k - 1 :]
         some[: n - k + 1] |= letter[k - 1 :]
         for end in ends[1:]:

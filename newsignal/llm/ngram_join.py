@@ -53,7 +53,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarr
     """Sorted distinct hashes of the ``n``-word shingles of each text; of a shorter text, one of all its words."""
     words, ends = word_hashes(data, offsets)
     h = np.zeros(len(words), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(words))):
         h[: len(words) - k] = h[: len(words) - k] * np.uint64(_BASE) + words[k:]
     h, out = mix(h), []
     for lo, hi in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):

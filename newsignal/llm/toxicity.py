@@ -63,7 +63,7 @@ def _telling_words(labelled: DataFrame, n_words: int, min_docs: int) -> list[str
     term = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     has, toxic = F.col("n"), F.col("k")
     ratio = term(toxic, has * k / n) + term(has - toxic, has * (n - k) / n) + term(k - toxic, (n - has) * k / n) + term(n - k - has + toxic, (n - has) * (n - k) / n)
-    top = words.where(has >= min_docs).withColumn("ratio", 2 * ratio).where("ratio > 12").orderBy(F.desc("ratio"), "word").limit(n_words)
+    top = words.where(has >= min_docs).withColumn("ratio", 2 * ratio).where("ratio > 8").orderBy(F.desc("ratio"), "word").limit(n_words)
     return [r.word for r in top.collect()]
 
 
@@ -76,14 +76,16 @@ def fit_toxicity_model(
     n_words: int = 4000,
     min_docs: int = 4,
     fairness: float = 10.0,
-    ridge: float = 2e-4,
-    steps: int = 600,
+    ridge: float = 3e-5,
+    steps: int = 1500,
+    toxic_weight: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the rows of ``docs`` whose label is 0 or 1.
 
     About ``max_docs`` labelled rows are used, chosen by a hash.  Only their
     telling words, at most ``n_words``, reach the driver, where the weights are
-    fitted in numpy.  With labels of one class, or none, the model scores every
+    fitted in numpy; a toxic text weighs as much as ``toxic_weight`` others, as
+    there are few.  With labels of one class, or none, the model scores every
     text at that class's (smoothed) share.
     """
     rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
@@ -107,7 +109,7 @@ def fit_toxicity_model(
 
     examples = rows.select("text", "label").mapInArrow(encode, "ids array<int>, label int").groupBy("ids", "label").count().toPandas()
     rows.unpersist()
-    return _fit(examples.ids.tolist(), examples.label.to_numpy(float), examples["count"].to_numpy(float), vocabulary, groups, base, fairness, ridge, steps)
+    return _fit(examples.ids.tolist(), examples.label.to_numpy(float), (examples["count"] * np.where(examples.label == 1, toxic_weight, 1)).to_numpy(float), vocabulary, groups, base, fairness, ridge, steps)
 
 
 def _fit(ids, labels, times, vocabulary, groups, base, fairness, ridge, steps) -> ToxicityModel:
@@ -125,8 +127,14 @@ def _fit(ids, labels, times, vocabulary, groups, base, fairness, ridge, steps) -
     left, right = (np.array([p[i] for p in swaps], int) for i in (0, 1))
     pull = fairness * np.array(list(swaps.values())) / total
     w, bias, v, v_bias = np.zeros(size), base, np.zeros(size), base
-    longest = max(1, max(map(len, ids)))
-    rate = 1 / (0.25 * (longest + 1) * 0.25 + ridge + 4 * pull.sum())
+    # The largest curvature of the log-loss, by power iteration.
+    x, x_bias, curve = np.ones(size), 1.0, 1.0
+    for _ in range(30):
+        out = times / total * (np.bincount(row, x[col], len(ids)) + x_bias)
+        x, x_bias = np.bincount(col, out[row], size), out.sum()
+        curve = float(np.sqrt((x**2).sum() + x_bias**2))
+        x, x_bias = x / curve, x_bias / curve
+    rate = 1 / (0.3 * curve + ridge + 2 * (pull.max() * max(map(len, groups)) if len(pull) else 0))
     for step in range(steps):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(row, v[col], len(ids)) + v_bias, -30, 30)))
         error = times * (p - labels) / total
