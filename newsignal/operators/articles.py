@@ -48,11 +48,6 @@ def curate(articles: DataFrame) -> DataFrame:
     )
 
 
-def curated_articles(feed: DataFrame) -> DataFrame:
-    """The curated table over a whole feed."""
-    return curate(current_articles(feed))
-
-
 def merge_curated(existing: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert curated rows by news_id: the higher revision wins.
 

@@ -15,23 +15,39 @@ from newsignal.functions.text import (
     merge_symbol,
     symbol_candidates,
 )
-from newsignal.operators.articles import curate
+from newsignal.operators.articles import curate, merge_curated
 from newsignal.operators.preprocess import add_processed_tokens
 from newsignal.operators.tagging import tag_companies as tag
 from newsignal.plans.common import articles, dictionary
+from newsignal.session import scratch_path
 from newsignal.sources import tables
+from newsignal.sources.versions import newest_version, store_table
 
 
-def curate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current articles with trimmed fields, canonical tickers and labels, parsed dates."""
-    return curate(articles(spark, data_dir))
+def curate_articles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Current articles with trimmed fields, canonical tickers and labels, parsed dates.
+
+    They are merged into the curated table at ``out_path``, where the higher
+    revision of an article wins; a second run changes nothing.
+    """
+    rows = curate(articles(spark, data_dir))
+    before = newest_version(spark, out_path) if out_path else None
+    if before:
+        rows = merge_curated(spark.read.parquet(before), rows)
+    return store_table(rows, out_path or scratch_path(spark, "curated"))
 
 
-def process_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_news(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Processed article table: lemmatized text, symbol candidates, term total, calendar parts.
 
-    Articles with null content or an unparsable date are dropped.
+    Articles with null content or an unparsable date are dropped.  The table at
+    ``out_path`` gets a new version.
     """
+    return store_table(processed_articles(spark, data_dir), out_path or scratch_path(spark, "processed"))
+
+
+def processed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the processed article table."""
     cur = articles(spark, data_dir, "news_id", "content", "date")
     cur = cur.withColumn("published_date", parse_published_date("date")).where(
         F.col("content").isNotNull() & F.col("published_date").isNotNull()
@@ -49,12 +65,6 @@ def process_news(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_processed_news(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the processed table to ``out_path`` (replacing it) and return it."""
-    process_news(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
 def clean_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current article body normalised to lower-case ASCII words."""
     return articles(spark, data_dir, "news_id", "content").select("news_id", clean_text("content").alias("cleaned_text"))

@@ -9,7 +9,9 @@ from newsignal.functions import sentiment as S
 from newsignal.operators import evaluation as E
 from newsignal.operators.articles import distinct_predictions
 from newsignal.plans.common import articles
+from newsignal.session import scratch_path
 from newsignal.sources import tables
+from newsignal.sources.versions import write_version
 
 
 def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +107,8 @@ def _ranking_part(spark: SparkSession, data_dir: str) -> DataFrame:
 FOUR_METRICS = ["accuracy", "precision_weighted", "recall_weighted", "f1_weighted"]
 
 
-def evaluate_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One metric table for served sentiment and impact classifiers and the latest ranking.
+def evaluate_all(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One metric table for served sentiment and impact classifiers and the latest ranking, also written as a JSON report.
 
     Each part runs as its own job; its result is a handful of metric rows.
     A part that fails contributes one row with its error text, and the
@@ -118,11 +120,6 @@ def evaluate_all(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.extend(tuple(r) for r in part(spark, data_dir).collect())
         except Exception as err:
             rows.append((name, None, None, f"{type(err).__name__}: {err}"[:500]))
-    return spark.createDataFrame(rows, EVAL_SCHEMA)
-
-
-def write_metrics_report(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the evaluate_all table as a JSON report."""
-    df = evaluate_all(spark, data_dir)
-    df.coalesce(1).write.mode("overwrite").json(out_path)
-    return df
+    report = spark.createDataFrame(rows, EVAL_SCHEMA)
+    write_version(report.coalesce(1), out_path or scratch_path(spark, "metrics"), "json")
+    return report

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from newsignal.session import materialize, scratch_path
 from newsignal.sources import tables
 from newsignal.sources.uploads import parse_batches, record_counts, validate_records
+from newsignal.sources.versions import write_version
 
 
-def validate_article_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data record of every upload with its article fields, validity and reason."""
-    return validate_records(parse_batches(tables.upload_batches(spark, data_dir)))
+def validate_article_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every data record of every upload with its article fields, validity and reason.
+
+    Valid records go to the table ``accepted`` below ``out_dir``, the others
+    with their reason to ``rejected``.
+    """
+    out_dir = out_dir or scratch_path(spark, "uploads")
+    records = materialize(spark, validate_records(parse_batches(tables.upload_batches(spark, data_dir))), "upload-records")
+    write_version(records.where("valid").drop("valid", "reason"), f"{out_dir}/accepted")
+    write_version(records.where("not valid"), f"{out_dir}/rejected")
+    return records
 
 
 def batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: total, valid, invalid records and the rounded success percentage."""
     batches = tables.upload_batches(spark, data_dir)
     return record_counts(batches, validate_records(parse_batches(batches)))
-
-
-def write_validated(spark: SparkSession, data_dir: str, accepted_path: str, rejected_path: str) -> DataFrame:
-    """Write accepted records to the article table and rejects (with reason) to quarantine."""
-    v = validate_article_batch(spark, data_dir).persist()
-    v.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(accepted_path)
-    v.where(~F.col("valid")).write.mode("overwrite").parquet(rejected_path)
-    return v

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsignal.schemas import TABLES
+from newsignal.schemas import NEWS_ARTICLES, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,26 @@ def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_articles")
 
 
+def read_news_csv(spark: SparkSession, path: str) -> DataFrame:
+    """News articles from CSV files with a header, in the columns of the feed.
+
+    Columns are found by name, in any order and case; missing ones are null,
+    as are empty fields and values that don't parse.  Without ids an article's id is a hash of
+    its title, text and date; without revisions every row is the first one.
+    Fields may hold line breaks, so one task reads a whole file: deliver a
+    large feed as many files.
+    """
+    raw = spark.read.options(header=True, multiLine=True, escape='"', maxCharsPerColumn=-1).csv(path)
+    names = {c.strip().lower(): c for c in reversed(raw.columns)}
+    quoted = {k: F.col("`" + c.replace("`", "``") + "`") for k, c in names.items()}
+    fields = {f.name: quoted.get(f.name, F.lit(None)).try_cast(f.dataType) for f in NEWS_ARTICLES.fields}
+    if "news_id" not in names:
+        fields["news_id"] = F.xxhash64(fields["title"], fields["content"], fields["date"])
+    if "revision" not in names:
+        fields["revision"] = F.lit(1)
+    return raw.select(*[c.alias(k) for k, c in fields.items()])
+
+
 def companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "companies")
 
