@@ -15,7 +15,7 @@ from newsignal.llm.personal_data import KINDS, find_personal_data, train_tagger
 from newsignal.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
 from newsignal.llm.quality_rules import apply_quality_rules
 from newsignal.llm.substring_dedup import remove_repeated_strings
-from newsignal.llm.toxicity import fit_toxicity_model, score_toxicity
+from newsignal.llm.toxicity import fit_toxicity_model, sample_labels, score_toxicity
 from newsignal.llm.url_reputation import UrlRule, judge_urls, page_outcome
 from newsignal.sources.tables import table_path
 
@@ -94,7 +94,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four of five folds."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(_fold("doc_id", 5) != 0)
+    labels = sample_labels(labels.where(_fold("doc_id", 5) != 0))
+    known = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")  # the texts stay where they are
     scored = score_toxicity(docs, fit_toxicity_model(known))
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -67,6 +67,17 @@ def _telling_words(labelled: DataFrame, n_words: int, min_docs: int) -> list[str
     return [r.word for r in top.collect()]
 
 
+def sample_labels(labels: DataFrame, max_docs: int = 50_000, id_col: str = "doc_id", label_col: str = "toxic") -> DataFrame:
+    """About ``max_docs`` labelled ids, chosen by a hash, with their label: few enough to broadcast.
+
+    An id with several labels counts once, as toxic if one of them says so.
+    """
+    known = labels.select(id_col, F.col(label_col).cast("int").alias(label_col)).where(F.col(label_col).isin(0, 1))
+    known = known.groupBy(id_col).agg(F.max(label_col).alias(label_col))
+    share = min(1.0, max_docs / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     text_col: str = "text",
