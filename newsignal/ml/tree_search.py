@@ -1,0 +1,121 @@
+"""Cross-validated scores of tree-ensemble settings, one setting and fold for each Spark task.
+
+MLlib fits one ensemble with the whole cluster, by a job for each level of its
+trees.  That suits many rows, not the many small fits of a grid search: their
+jobs take far longer to schedule than to run.  Here each task fits a whole
+ensemble to a bounded sample, and the tasks run side by side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+BINS = 32
+
+
+@dataclass(frozen=True)
+class Run:
+    """One ensemble to fit: boosted trees if it has a ``rate``, else a forest.  ``max_depth`` None has no limit."""
+
+    fold: int
+    max_depth: int | None
+    min_split: int = 2
+    rate: float | None = None
+
+
+def binned(features: np.ndarray) -> np.ndarray:
+    """Each value as the number of its quantile bin in its column."""
+    cuts = np.quantile(features, np.arange(1, BINS) / BINS, axis=0, method="lower")
+    return np.stack([np.searchsorted(np.unique(c), x) for c, x in zip(cuts.T, features.T, strict=True)], 1)
+
+
+def leaf_means(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int | None, min_split: int, n_features: int, r: np.random.Generator
+) -> np.ndarray:
+    """Weighted mean of ``y`` (rows by targets) in the leaf of each row of ``x`` (bins), for one tree.
+
+    Splits lower the targets' squared error most, which for one-hot labels is
+    the Gini impurity.  Rows of weight 0 fall into leaves but don't shape them.
+    """
+    means, rows, node = np.zeros(y.shape), np.arange(len(x)), np.zeros(len(x), int)
+    level = 0
+    while len(rows):
+        _, node = np.unique(node, return_inverse=True)
+        n, w = node.max() + 1, weight[rows]
+        count = np.bincount(node, w, n)
+        total = np.stack([np.bincount(node, w * t, n) for t in y[rows].T])
+        means[rows] = (total / count).T[node]
+        if level == max_depth:
+            break
+        tried = r.random((n, x.shape[1])).argsort(1)[:, :n_features] if n_features < x.shape[1] else np.tile(np.arange(n_features), (n, 1))
+        own = w > 0
+        cell = ((node[own, None] * n_features + np.arange(n_features)) * BINS + x[rows[own, None], tried[node[own]]]).ravel()
+        below = lambda v: np.bincount(cell, np.repeat(v, n_features), n * n_features * BINS).reshape(n, n_features, BINS).cumsum(2)[:, :, :-1]
+        left = below(w[own])
+        right = count[:, None, None] - left
+        sums = [(below(w[own] * t), s[:, None, None]) for t, s in zip(y[rows[own]].T, total, strict=True)]
+        gain = sum(a**2 / np.maximum(left, 1e-9) + (s - a) ** 2 / np.maximum(right, 1e-9) - s**2 / count[:, None, None] for a, s in sums)
+        gain = np.where((left > 0.5) & (right > 0.5), gain, 0).reshape(n, -1)
+        best = gain.argmax(1)
+        feature, cut = tried[np.arange(n), best // (BINS - 1)], best % (BINS - 1)
+        go = ((gain.max(1) > 1e-9) & (count >= min_split))[node]
+        rows, node = rows[go], node[go]
+        node = 2 * node + (x[rows, feature[node]] > cut[node])
+        level += 1
+    return means
+
+
+def boosting_errors(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, run: Run, lengths: Sequence[int]) -> list[float]:
+    """Mean squared error on the held-out rows after each number of boosted trees in ``lengths``."""
+    fitted = np.full(len(y), y[~held_out].mean())
+    r, errors = np.random.default_rng(0), {}
+    for n in range(1, max(lengths) + 1):
+        fitted += run.rate * leaf_means(x, (y - fitted)[:, None], 1.0 - held_out, run.max_depth, run.min_split, x.shape[1], r)[:, 0]
+        errors[n] = float(((y - fitted)[held_out] ** 2).mean())
+    return [errors[n] for n in lengths]
+
+
+def weighted_f1(truth: np.ndarray, found: np.ndarray) -> float:
+    """F1 of each class, weighted by the class's share of ``truth``."""
+    classes, sizes = np.unique(truth, return_counts=True)
+    f1 = [2 * ((truth == c) & (found == c)).sum() / ((truth == c).sum() + (found == c).sum()) for c in classes]
+    return float(np.average(f1, weights=sizes))
+
+
+def forest_scores(x: np.ndarray, codes: np.ndarray, held_out: np.ndarray, run: Run, lengths: Sequence[int]) -> list[float]:
+    """Weighted F1 on the held-out rows of the first trees of a forest, for each number in ``lengths``."""
+    r, scores = np.random.default_rng(run.fold), {}
+    labels, votes = np.eye(int(codes.max()) + 1)[codes], 0.0
+    known = np.flatnonzero(~held_out)
+    for n in range(1, max(lengths) + 1):
+        drawn = np.bincount(r.choice(known, len(known)), minlength=len(x)).astype(float)
+        votes = votes + leaf_means(x, labels, drawn, run.max_depth, run.min_split, int(np.ceil(x.shape[1] ** 0.5)), r)
+        if n in lengths:
+            scores[n] = weighted_f1(codes[held_out], votes[held_out].argmax(1))
+    return [scores[n] for n in lengths]
+
+
+def cross_validate(spark: SparkSession, sample: pd.DataFrame, runs: Sequence[Run], lengths: Sequence[int]) -> DataFrame:
+    """(run, num_trees, score) of every run at every ensemble size.
+
+    ``sample`` has the columns features (arrays), label_code, impact_target and
+    fold; it goes to every task, so the caller bounds its rows.  A forest's
+    first trees are a smaller forest, as a booster's are a shorter run: each
+    run is fitted once, at the largest size.
+    """
+    x = binned(np.nan_to_num(np.stack(sample["features"].to_numpy()))).astype(np.int32)
+    codes, target, fold = sample["label_code"].to_numpy(int), sample["impact_target"].to_numpy(float), sample["fold"].to_numpy(int)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in batch["id"]:
+                run = runs[i]
+                scores = forest_scores(x, codes, fold == run.fold, run, lengths) if run.rate is None else boosting_errors(x, target, fold == run.fold, run, lengths)
+                yield pd.DataFrame({"run": i, "num_trees": lengths, "score": scores})
+
+    return spark.range(0, len(runs), 1, len(runs)).mapInPandas(fit, "run long, num_trees int, score double")

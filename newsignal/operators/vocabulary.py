@@ -78,14 +78,25 @@ def with_bigrams(terms: Column) -> Column:
     return F.concat(terms, pairs)
 
 
+def _counts_of_top(docs: DataFrame, terms: Column, top: int) -> tuple[DataFrame, DataFrame]:
+    """(news_id, term, term_index, tf) over the ``top`` most frequent terms, and (term, term_index, df).
+
+    The vocabulary comes first: other terms are dropped as they leave their
+    article, before anything is counted per article or stored.  Both passes
+    are in one plan and share the shuffle that finds the current articles.
+    """
+    listed = docs.select("news_id", terms.alias("terms"))
+    totals = listed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("total"))
+    vocab = F.broadcast(top_terms(totals, top, "term").select("term", "term_index"))
+    known = listed.select("news_id", F.explode("terms").alias("term")).join(vocab, "term")
+    per_doc = cut_lineage(known.groupBy("news_id", "term", "term_index").agg(F.count(F.lit(1)).cast("int").alias("tf")))
+    return per_doc, per_doc.groupBy("term", "term_index").agg(F.count(F.lit(1)).alias("df"))
+
+
 def term_counts(docs: DataFrame, top: int = 100) -> DataFrame:
     """(news_id, term, count) over the ``top`` most frequent terms, count > 0."""
-    terms = docs.select("news_id", F.explode(vector_terms(F.col("processed_content"))).alias("term"))
-    # Counted once and checkpointed: both the vocabulary and the output read it.
-    per_doc = cut_lineage(terms.groupBy("news_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count")))
-    totals = per_doc.groupBy("term").agg(F.sum("count").alias("total"))
-    vocab = top_terms(totals, top, "term")
-    return per_doc.join(F.broadcast(vocab.select("term")), "term").select("news_id", "term", "count")
+    per_doc, _ = _counts_of_top(docs, vector_terms(F.col("processed_content")), top)
+    return per_doc.select("news_id", "term", F.col("tf").alias("count"))
 
 
 def tfidf(docs: DataFrame, top: int = 1000) -> DataFrame:
@@ -93,16 +104,9 @@ def tfidf(docs: DataFrame, top: int = 1000) -> DataFrame:
 
     Also returns ``term_index`` (0-based vocabulary position) for matrix use.
     """
-    grams = docs.select("news_id", F.explode(with_bigrams(vector_terms(F.col("processed_content")))).alias("term"))
-    # Counted once and checkpointed (keeping the news_id partitioning): the
-    # vocabulary, the document frequencies and the weights all read it.
-    per_doc = cut_lineage(grams.groupBy("news_id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    totals = per_doc.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
-    vocab = top_terms(totals, top, "term")
+    per_doc, vocab = _counts_of_top(docs, with_bigrams(vector_terms(F.col("processed_content"))), top)
     n = docs.agg(F.count(F.lit(1)).alias("_n"))
-    idf = vocab.crossJoin(n).select(
-        "term", "term_index", (F.log((1 + F.col("_n")) / (1 + F.col("df"))) + 1).alias("idf")
-    )
+    idf = vocab.crossJoin(n).select("term", (F.log((1 + F.col("_n")) / (1 + F.col("df"))) + 1).alias("idf"))
     raw = per_doc.join(F.broadcast(idf), "term").withColumn("raw", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("news_id")))
     return raw.select("news_id", "term", "term_index", (F.col("raw") / norm).alias("weight"))

@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsignal.plans import features, text_models, topics, training, vocabulary
 from newsignal.plans.splits import random_split_frame
 from newsignal.plans.common import articles
 from newsignal.functions.sentiment import article_label
+from newsignal.operators.vocabulary import vector_terms
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,25 @@ def test_svd_matches_numpy(spark, sf0001):
     assert np.allclose(rows[0].explained, ev, atol=1e-9)
 
 
+def test_feature_table_holds_the_svd(spark, sf0001):
+    rows = training.tabular_feature_table(spark, sf0001).collect()
+    grams = sorted({g for r in rows for g in r.tfidf})
+    x = np.array([[r.tfidf.get(g, 0.0) for g in grams] for r in rows])
+    _, s, vt = np.linalg.svd(x[[r.split == "train" for r in rows]], full_matrices=False)
+    for k in range(3):  # the sign of a component is free
+        assert s[k] - s[k + 1] > 1e-6
+        assert np.allclose(np.abs([r.svd[k] for r in rows]), np.abs(x @ vt[k]), atol=1e-6)
+
+
+def test_term_counts(spark, sf0001):
+    docs = vocabulary.processed_docs(spark, sf0001).select("news_id", vector_terms(F.col("processed_content")).alias("terms")).collect()
+    totals = Counter(t for d in docs for t in d.terms)
+    top = set(sorted(totals, key=lambda t: (-totals[t], t))[:100])
+    expected = {(d.news_id, t, n) for d in docs for t, n in Counter(d.terms).items() if t in top}
+    rows = vocabulary.term_counts(spark, sf0001).collect()
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+
+
 def test_text_classifier_laws(spark, sf0001):
     m = {(r.split, r.metric): r.value for r in text_models.train_text_sentiment(spark, sf0001).collect()}
     assert set(s for s, _ in m) == {"validation", "test"}

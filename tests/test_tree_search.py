@@ -1,0 +1,40 @@
+"""Small tree ensembles of the grid search: against MLlib's trees, and on data that they must learn."""
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
+
+from newsignal.ml.tree_search import Run, binned, cross_validate, leaf_means, weighted_f1
+
+
+@pytest.fixture(scope="module")
+def rows():
+    r = np.random.default_rng(1)
+    x = r.integers(0, 20, (600, 3)).astype(float)
+    return x, 3 * (x[:, 0] > 11) + (x[:, 1] > 4) * (x[:, 2] < 9) + r.normal(0, 0.3, 600)
+
+
+def test_tree_equals_mllib(spark, rows):
+    x, y = rows
+    data = spark.createDataFrame([(i, *map(float, a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "i int, a double, b double, c double, label double")
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(data)
+    tree = DecisionTreeRegressor(maxDepth=3).fit(data)
+    expected = [p.prediction for p in tree.transform(data).orderBy("i").collect()]
+    own = leaf_means(binned(x), y[:, None], np.ones(len(y)), 3, 2, 3, np.random.default_rng(0))[:, 0]
+    assert np.allclose(own, expected)
+
+
+def test_cross_validation_learns(spark, rows):
+    x, y = rows
+    sample = pd.DataFrame({"features": list(x), "label_code": (y > 1.5).astype(float), "impact_target": y, "fold": np.arange(len(y)) % 3})
+    runs = [Run(0, 3, rate=0.1), Run(0, None), Run(1, 10, 5)]
+    found = {(r.run, r.num_trees): r.score for r in cross_validate(spark, sample, runs, (1, 40)).collect()}
+    assert len(found) == 6
+    assert found[0, 40] < 0.15 < found[0, 1]
+    assert min(found[1, 40], found[2, 40]) > 0.95
+
+
+def test_weighted_f1():
+    assert weighted_f1(np.array([0, 0, 0, 1]), np.array([0, 0, 1, 1])) == pytest.approx(0.75 * 0.8 + 0.25 * 2 / 3)
