@@ -88,7 +88,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each crawled page, by URL rules and the reputation of its host."""
-    return judge_urls(_table(spark, data_dir, "pages"), page_outcome(F.col("html")), URL_RULES)
+    return judge_urls(_table(spark, data_dir, "pages"), page_outcome(F.col("url"), F.col("html")), URL_RULES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,16 @@ from newsignal.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+# Words of unwanted pages by topic; "~" is one separator or none.  Words with
+# innocent uses, as in adult education, count only beside one that settles them.
+UNWANTED = {
+    "gambling": "casinos?|jackpots?|roulette|poker|sportsbooks?|sportwetten|apuestas|(free|best|live|online|sports?)~(bets?|betting|slots?)|(bets?|betting|slots?)~(bonus|win|online)",
+    "drugs": "viagra|cialis|levitra|tramadol|(buy|cheap|diet|online)~(pills?|meds|steroids)|(pills?|meds|steroids)~(online|shop|store)",
+    "adult": "porno?|xxx|hentai|(free|live|hot)~(sex|nudes?)|(adults?|sex)~(x|only|cams?|chat|dating|videos?)",
+    "spam": "(spam|links?|clicks?)~(farms?|bots?)|ads?~(track|tracker|tracking|servers?|clicks?)",
+}
+EVIDENCE = r"(?i)(?<!\p{L})(?:" + "|".join(UNWANTED.values()).replace("(", "(?:").replace("~", "[-_. ]?") + r")(?!\p{L})"
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -47,12 +57,20 @@ def best_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column:
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
-def page_outcome(html: Column, min_words: int = 20, max_symbols: float = 0.1) -> Column:
-    """Whether the body text of a page reads as prose: enough words and few symbols; null without HTML."""
+def page_outcome(url: Column, html: Column, min_words: int = 20, max_symbols: float = 0.1, max_evidence: float = 0.02) -> Column:
+    """Whether a page is worth having: prose, and neither gambling, drugs, adult content nor spam.
+
+    The body text must have enough words and few symbols.  One unwanted term in
+    the host or path tells against the page; in the whole HTML, with title and
+    links, more than ``max_evidence`` of them a word do, so a page may mention
+    them.  Null without HTML, unless the URL tells already.
+    """
     text = F.regexp_replace(html, r"(?is)<(script|style|nav|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
     words = F.size(F.array_remove(F.split(text, r"\s+"), ""))
     symbols = F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", ""))
-    return (words >= min_words) & (symbols <= max_symbols * F.length(text))
+    prose = (words >= min_words) & (symbols <= max_symbols * F.length(text))
+    clean_url = ~F.concat(url_host(url), url_path(url)).rlike(EVIDENCE)
+    return clean_url & prose & (F.regexp_count(html, F.lit(EVIDENCE)) <= max_evidence * words)
 
 
 def host_reputation(

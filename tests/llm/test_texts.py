@@ -14,7 +14,7 @@ from newsignal.llm.mixing import mix_sources, poisson_count, repetition_rates
 from newsignal.llm.personal_data import find_personal_data, mask_personal_data, regular_spans, train_tagger
 from newsignal.llm.quality_rules import apply_quality_rules
 from newsignal.llm.toxicity import fit_toxicity_model, score_toxicity
-from newsignal.llm.url_reputation import UrlRule, judge_urls
+from newsignal.llm.url_reputation import UrlRule, judge_urls, page_outcome
 from tests.llm.odd_rows import TEXTS, odd_documents
 
 
@@ -105,6 +105,24 @@ def test_urls_by_rule_and_reputation(spark):
     assert got[53][:2] == got[54][:2] == ("", "") and len(got) == 86
 
 
+def test_hosts_of_unwanted_pages_are_blocked(spark):
+    # Made-up pages: the first two hosts show what they are in the URL and in the text, the others only mention it.
+    prose = "The council met on Monday to talk about the new bridge and what it will cost the town over ten years. "
+    hosts = {
+        "www.free-bets.example.com": prose,
+        "shop.example.com": "<title>Viagra</title>" + prose + "Cheap pills and viagra, order cialis now. ",
+        "adult-education.example.com": prose * 3 + "A casino closed.",
+        "news.example.com": prose,
+    }
+    rows = [(k, f"https://{h}/{k}", f"<p>{t}</p>") for k, (h, t) in enumerate([x for x in hosts.items() for _ in range(30)])]
+    rows += [(200, "https://news.example.com/poker", None), (201, "https://news.example.com/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    good = page_outcome(F.col("url"), F.col("html"))
+    assert [r[0] for r in pages.where("page_id >= 200").orderBy("page_id").select(good).collect()] == [False, None]
+    verdicts = {(r.host, r.verdict) for r in judge_urls(pages, good, ()).collect()}
+    assert verdicts == set(zip(hosts, ["block", "block", "allow", "allow"], strict=True))
+
+
 def test_toxicity_ignores_names_of_groups(spark):
     # Made-up labelled sentences in which insults often stand beside one group's name.
     r = random.Random(5)
