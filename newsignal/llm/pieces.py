@@ -106,6 +106,7 @@ def segment(word: str, vocabulary: PieceVocabulary, n_best: int) -> list[tuple[i
             if best[i + 1] is None or here + score > best[i + 1]:
                 best[i + 1] = here + score
     # Ties go to the path that is nearest the start, so equal scores don't widen the search.
+    # The first path so takes the longest of equally good last pieces at each step; Lattice does the same.
     found_paths, count = [], 0
     heap: list[tuple[int, int, int, int, tuple | None]] = [(-best[n], n, 0, 0, None)]
     while heap and len(found_paths) < n_best:
@@ -124,7 +125,11 @@ def segment(word: str, vocabulary: PieceVocabulary, n_best: int) -> list[tuple[i
 
 
 class Lattice:
-    """The vocabulary as a sorted table of trie steps, to segment many words at once."""
+    """The vocabulary as a sorted table of trie steps, to segment many words at once.
+
+    As the heuristic of the A-star search is exact, its first path follows the
+    best last piece from the end of the word back; that is what is done here.
+    """
 
     LONGEST = 40
     BATCH = 2000
@@ -183,7 +188,7 @@ class Lattice:
         for end in range(1, longest + 1):
             k = np.arange(min(end, len(score)))
             paths = best[end - 1 - k] + score[k, end - 1 - k]
-            step[end] = paths.argmax(0)
+            step[end] = k[-1] - paths[::-1].argmax(0)  # the longest of equally good last pieces
             best[end] = paths.max(0)
             paths[step[end], np.arange(n)] = -FAR
             loss[end] = best[end] - paths.max(0)

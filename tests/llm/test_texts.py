@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,21 @@ def test_best_segmentations_equal_all_segmentations(vocabulary):
         assert [s for s, _ in pieces.segment(word, vocabulary, 5)] == sorted(every, reverse=True)[:5]
 
 
+def test_equally_good_segmentations_are_all_found(spark, vocabulary):
+    # Made-up words; the first two have two best segmentations in this vocabulary.
+    words = [" thoner$$$", " rrrrga", " walking", "tests", " aaaaaaaa", " ababab"]
+    assert sum(a[0] == b[0] for a, b in (pieces.segment(w, vocabulary, 2) for w in words)) >= 2
+    first = dict(pieces.Lattice(vocabulary).first_choices(list(words)))
+    for w in words:
+        score, ids = pieces.segment(w, vocabulary, 1)[0]
+        assert first[w][:2] == (np.array(ids, np.int32).tobytes(), score)
+    docs = spark.createDataFrame([(i, w.strip()) for i, w in enumerate(words)], "doc_id long, text string")
+    for r in pieces.encode_pieces(docs, vocabulary, n_best=4).collect():
+        want = pieces.segment(" " + r.text, vocabulary, 4)
+        got = [(r.score, tuple(r.ids)), *((o.score, tuple(o.ids)) for o in r.others)]
+        assert sorted(got) == sorted((s / pieces.SCALE, ids) for s, ids in want)
+
+
 def test_pieces_give_the_text_back(spark, vocabulary):
     encoded = pieces.encode_pieces(odd_documents(spark), vocabulary, n_best=3)
     rows = pieces.decode_pieces(encoded, vocabulary).collect()
