@@ -119,7 +119,7 @@ def fit_language_model(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text", evidence: int = 40
+    docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text", evidence: int = 40, max_misfit: float | None = None
 ) -> DataFrame:
     """The columns ``keep`` with lang_pred and score for each row of ``docs``, from its whole text.
 
@@ -127,7 +127,16 @@ def identify_language(
     weighed as ``evidence`` of them, so that it stays informative for long
     texts.  Null texts and texts without a letter get ``und`` and 0.  Repeated
     rows are scored each; other columns aren't read.
+
+    With ``max_misfit``, so do texts that fit no language of the model: their
+    n-grams' average log-probability is lower than the best language's own
+    average by more than that, plus two standard errors for short texts.
     """
+    p = np.exp(model.log_p[:-1].astype(np.float64))
+    p -= p.min(0)  # shares of the n-grams seen, without the smoothing
+    p /= np.maximum(p.sum(0), 1e-300)
+    usual = (p * model.log_p[:-1]).sum(0)
+    spread = np.sqrt((p * (model.log_p[:-1] - usual) ** 2).sum(0))
     keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
     read = docs.select(*keep, F.col(text_col).alias("__text"))
     schema = T.StructType([*read.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -147,7 +156,12 @@ def identify_language(
                     total[filled] += np.add.reduceat(model.log_p[g], ends[filled], axis=0, dtype=np.float64)
                 x = total[full] * np.minimum(1, evidence / counts[full])[:, None] + model.log_prior
                 p = np.exp(x - x.max(1, keepdims=True))
-                best[lo + full], top[lo + full] = p.argmax(1), p.max(1) / p.sum(1)
+                own, sure = p.argmax(1), p.max(1) / p.sum(1)
+                if max_misfit is not None:
+                    misfit = usual[own] - total[full, own] / counts[full]
+                    foreign = misfit > max_misfit + 2 * spread[own] / np.sqrt(counts[full])
+                    own, sure = np.where(foreign, len(names) - 1, own), np.where(foreign, 0.0, sure)
+                best[lo + full], top[lo + full] = own, sure
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(names[best], pa.string()), pa.array(top)], schema.names)
 
     return read.mapInArrow(score, schema)
