@@ -28,6 +28,12 @@ UNWANTED = {
 }
 EVIDENCE = r"(?i)(?<!\p{L})(?:" + "|".join(UNWANTED.values()).replace("(", "(?:").replace("~", "[-_. ]?") + r")(?!\p{L})"
 
+# Common suffixes of two labels, below which names are registered as below .com.
+LONG_SUFFIXES = tuple(
+    """co.uk org.uk ac.uk gov.uk me.uk com.au net.au org.au edu.au gov.au co.nz org.nz co.jp ne.jp or.jp ac.jp co.kr or.kr co.in org.in
+    com.br org.br com.ar com.mx com.co com.tr com.cn org.cn com.hk com.tw com.sg com.my co.id co.th co.za org.za co.il com.ua com.pl""".split()
+)
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -80,14 +86,16 @@ def host_reputation(
 
     A level's prior is worth ``strength`` pages at the rate of the level above.
     ``low`` and ``high`` lie ``z`` standard deviations of the posterior from its
-    mean.  A registered domain is the last ``domain_labels`` labels of the host.
+    mean.  A registered domain is the last ``domain_labels`` labels of the host,
+    and one more below the suffixes of ``LONG_SUFFIXES``.
     """
-    labels = F.split("host", r"\.")
+    last = lambda k: F.substring_index("host", ".", -k)
+    long = last(2).isin(*LONG_SUFFIXES)
     counts = outcomes.groupBy(F.col(host_col).alias("host")).agg(
         F.count(good_col).alias("n"), F.coalesce(F.sum(F.col(good_col).cast("long")), F.lit(0)).alias("k")
     )
     hosts = cut_lineage(
-        counts.withColumn("domain", F.substring_index("host", ".", -domain_labels)).withColumn("suffix", F.element_at(labels, -1))
+        counts.withColumn("domain", F.when(long, last(domain_labels + 1)).otherwise(last(domain_labels))).withColumn("suffix", F.when(long, last(2)).otherwise(last(1)))
     )
     every = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).select(((F.coalesce("k", F.lit(0)) + 1) / (F.coalesce("n", F.lit(0)) + 2)).alias("base"))
     suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).crossJoin(F.broadcast(every))  # one row

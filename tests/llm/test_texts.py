@@ -15,7 +15,7 @@ from newsignal.llm.mixing import mix_sources, poisson_count, repetition_rates
 from newsignal.llm.personal_data import find_personal_data, mask_personal_data, regular_spans, train_tagger
 from newsignal.llm.quality_rules import apply_quality_rules
 from newsignal.llm.toxicity import fit_toxicity_model, score_toxicity
-from newsignal.llm.url_reputation import UrlRule, judge_urls, page_outcome
+from newsignal.llm.url_reputation import UrlRule, host_reputation, judge_urls, page_outcome
 from tests.llm.odd_rows import TEXTS, odd_documents
 
 
@@ -139,6 +139,13 @@ def test_hosts_of_unwanted_pages_are_blocked(spark):
     assert verdicts == set(zip(hosts, ["block", "block", "allow", "allow"], strict=True))
 
 
+def test_domains_below_long_suffixes_have_their_own_rate(spark):
+    rows = [(f"{h}.{d}", good) for d, good in (("bad.co.uk", False), ("fine.co.uk", True), ("bad.com", False), ("fine.com", True)) for h in "abc" for _ in range(20)]
+    rows += [(f"new.{d}", None) for d in ("bad.co.uk", "fine.co.uk", "bad.com", "fine.com")]
+    rate = {r.host: r.rate for r in host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
+    assert rate["new.bad.co.uk"] == rate["new.bad.com"] < 0.1 and rate["new.fine.co.uk"] == rate["new.fine.com"] > 0.9
+
+
 def test_toxicity_ignores_names_of_groups(spark):
     # Made-up labelled sentences in which insults often stand beside one group's name.
     r = random.Random(5)
