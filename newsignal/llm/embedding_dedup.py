@@ -11,6 +11,7 @@ filter are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,23 +85,9 @@ def _local_labels(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
         labels = new
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95, least: int = 16, threshold: float = 3.6, seed: int = 3
-) -> DataFrame:
-    """``id_col``, n_links, component_id and kept for each row of ``vectors``.
-
-    Vectors with a cosine of at least ``cosine`` are linked.  Equal vectors are
-    compared once and counted as often as they occur.  Each vector lies in at
-    least ``least`` filters, which finds nearly all linked pairs; no pair below
-    the bound is linked.  Vectors that are null or zero, hold a null or
-    non-finite component, or have another length than most link with nothing,
-    nor do rows without an id.
-    """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
-    usable = F.col("id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    sizes = rows.where(usable).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    width, total = (sizes[0][0], sizes[0][1]) if sizes else (1, 0)
-    distinct = cut_lineage(rows.where(usable & (F.size("v") == width)).groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("times")))
+def _linked_vectors(rows: DataFrame, width: int, total: int, cosine: float, least: int, threshold: float, seed: int) -> DataFrame:
+    """w, first, n_links and component_id of each distinct vector of ``rows``: ``total`` usable ones of ``width`` components."""
+    distinct = cut_lineage(rows.groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("times")))
     words = min(1 << 14, max(16, 1 << (total.bit_length() // 2)))
     caps = CapFilters(width, words, seed)
     kind = np.float32 if "float" in dict(rows.dtypes)["v"] else np.float64
@@ -163,8 +150,28 @@ def near_duplicate_vectors(
     counts = links.groupBy("a").agg(F.sum("n").alias("n"))
     reps = coded.select("id", "times", "raw").join(counts, F.col("id") == F.col("a"), "left").select("id", (F.coalesce("n", F.lit(0)) + F.col("times") - 1).alias("n_links"))
     reps = cut_lineage(label_components(reps, links, "id")).select(F.col("id").alias("first"), "n_links", "component_id")
+    return cut_lineage(distinct.select(F.col("v").alias("w"), "first").join(reps, "first"))
+
+
+def near_duplicate_vectors(
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95, least: int = 16, threshold: float = 3.6, seed: int = 3
+) -> DataFrame:
+    """``id_col``, n_links, component_id and kept for each row of ``vectors``.
+
+    Vectors with a cosine of at least ``cosine`` are linked.  Equal vectors are
+    compared once and counted as often as they occur.  Each vector lies in at
+    least ``least`` filters, which finds nearly all linked pairs; no pair below
+    the bound is linked.  Vectors that are null or zero, hold a null or
+    non-finite component link with nothing, nor do rows without an id; others
+    link with those of their own length.
+    """
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
+    usable = F.col("id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
+    # A vector that is alone with its length links with nothing.
+    sizes = rows.where(usable).groupBy(F.size("v").alias("n")).count().where("count > 1").orderBy("n").collect() or [(1, 0)]
+    parts = [_linked_vectors(rows.where(usable & (F.size("v") == n)), n, total, cosine, least, threshold, seed) for n, total in sizes]
     # Back from distinct vectors to rows.
-    known = cut_lineage(distinct.select(F.col("v").alias("w"), "first").join(reps, "first"))
+    known = reduce(DataFrame.unionByName, parts)
     joined = rows.withColumn("v", F.when(usable, F.col("v"))).join(known, F.col("v") == F.col("w"), "left")
     own = joined.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", F.col("id")).cast("long").alias("component_id"))
     return own.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))

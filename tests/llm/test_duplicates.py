@@ -110,3 +110,17 @@ def test_connected_components_of_chains(spark):
     assert {r.node: r.component for r in got} == {x: want[x] for p in links if p[0] != p[1] for x in p}
     assert len(got) == len({r.node for r in got})
     assert connected_components(spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))).count() == 0
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    r = np.random.default_rng(8)
+    rows = []
+    for first, size, n in ((0, 12, 20), (100, 7, 10)):
+        base = r.normal(size=(n, size))
+        rows += [(first + k, v.tolist()) for k, v in enumerate(np.concatenate([base, base[:3], base[3:5] * 2 + 1e-6]))]
+    rows.append((200, [1.0, 2.0]))
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}
+    links = [(a, b) for a in unit for b in unit if a < b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.95]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {x.vec_id: x.component_id for x in got} == smallest_reached(unit, links)
+    assert {x.vec_id: x.n_links for x in got} == {i: sum(i in pair for pair in links) for i in unit}
