@@ -17,6 +17,7 @@ from newsignal.llm.quality_rules import apply_quality_rules
 from newsignal.llm.substring_dedup import remove_repeated_strings
 from newsignal.llm.toxicity import fit_toxicity_model, sample_labels, score_toxicity
 from newsignal.llm.url_reputation import UrlRule, judge_urls, page_outcome
+from newsignal.llm.vector_codes import compress_vectors
 from newsignal.sources.tables import table_path
 
 URL_RULES = (
@@ -114,3 +115,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
     found = remove_repeated_strings(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding and its squared error, also summed over the embeddings with the same label."""
+    found = compress_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
+    rows = found.rows.select("vec_id", "label", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"), "error", found.digest().alias("codebooks_sha256"))
+    by_label = rows.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
