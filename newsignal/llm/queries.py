@@ -13,11 +13,13 @@ from newsignal.llm.mixing import mix_sources
 from newsignal.llm.ngram_join import ngram_classes
 from newsignal.llm.personal_data import KINDS, find_personal_data, train_tagger
 from newsignal.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from newsignal.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from newsignal.llm.quality_rules import apply_quality_rules
 from newsignal.llm.substring_dedup import remove_repeated_strings
 from newsignal.llm.toxicity import fit_toxicity_model, sample_labels, score_toxicity
 from newsignal.llm.url_reputation import UrlRule, judge_urls, page_outcome
 from newsignal.llm.vector_codes import compress_vectors
+from newsignal.session import materialize
 from newsignal.sources.tables import table_path
 
 URL_RULES = (
@@ -117,6 +119,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, learned from the labels of three of four folds."""
+    known = materialize(spark, document_statistics(_table(spark, data_dir, "documents")), "document-statistics")
+    labels = _table(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2).select("doc_id", "quality")
+    scored = score_quality(known, fit_quality_model(known.join(labels, "doc_id")))
+    return scored.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-byte code of every embedding and its squared error, also summed over the embeddings with the same label."""
     found = compress_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
