@@ -21,6 +21,7 @@ from newsignal.operators.tagging import tag_companies as tag
 from newsignal.plans.common import articles, dictionary
 from newsignal.session import scratch_path
 from newsignal.sources import tables
+from newsignal.sources.news_csv import read_news_csv
 from newsignal.sources.versions import newest_version, store_table
 
 
@@ -37,6 +38,12 @@ def curate_articles(spark: SparkSession, data_dir: str, out_path: str | None = N
     return store_table(rows, out_path or scratch_path(spark, "curated"))
 
 
+def import_news_csv(spark: SparkSession, csv_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load all news CSV files below ``csv_dir`` into the article table at ``out_path``, one row for each revision of an article."""
+    rows = read_news_csv(spark, csv_dir).dropDuplicates(["news_id", "revision"])
+    return store_table(rows, out_path or scratch_path(spark, "articles"))
+
+
 def process_news(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Processed article table: lemmatized text, symbol candidates, term total, calendar parts.
 

@@ -65,6 +65,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a text file, compressed or not, without its line feed; None if the file is empty."""
+    p, fs = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+    stream = fs.open(p)
+    try:
+        lines = jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, "UTF-8").useDelimiter("\n")
+        return lines.next() if lines.hasNext() else None
+    finally:
+        stream.close()
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` that hold a completed Spark write (_SUCCESS)."""
     p, fs = _fs_path(spark, path)

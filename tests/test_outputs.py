@@ -9,6 +9,7 @@ import pytest
 from newsignal.ml import text as TX
 from newsignal.plans import articles, evaluation, pipeline, rankings, served, snapshots, text_models, training, uploads
 from newsignal.sources import tables
+from newsignal.sources.news_csv import read_news_csv
 from newsignal.sources.versions import newest_version, store_table
 
 
@@ -48,12 +49,12 @@ def test_news_from_csv(spark, small, tmp_path):
     shuffled = as_text.select(*reversed(feed.columns)).withColumnRenamed("title", "Title")
     shuffled.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "csv"))
     feed = feed.replace("", None)
-    assert _same(feed, tables.read_news_csv(spark, str(tmp_path / "csv")))
+    assert _same(feed, read_news_csv(spark, str(tmp_path / "csv")))
 
 
 def test_news_from_csv_without_ids(spark, tmp_path):
     (tmp_path / "news.csv").write_text('title,content,date,extra\nA,"two\nlines, ""quoted""",2024-01-02,x\nB,,bad,y\n')
-    rows = tables.read_news_csv(spark, str(tmp_path / "news.csv")).orderBy("title").collect()
+    rows = read_news_csv(spark, str(tmp_path / "news.csv")).orderBy("title").collect()
     assert [(r.title, r.content, r.revision, r.compound) for r in rows] == [("A", 'two\nlines, "quoted"', 1, None), ("B", None, 1, None)]
     assert rows[0].news_id != rows[1].news_id
 
