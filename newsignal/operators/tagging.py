@@ -4,19 +4,23 @@ Rule: a dictionary name matches where it occurs exactly, case-sensitive,
 with no letter, digit or underscore just before or after it.  Scanning left to right,
 the longest name at each position wins and matches do not overlap.
 
-Plan: text is cut into maximal runs of word and non-word characters.  A name
-is its *core* (first to last word run) plus an optional non-word head and
-tail.  Every word run of every article is probed against a hash table of the
-names' first word runs (a broadcast hash join when the dictionary's size is
-checked to be small, a shuffle join otherwise); candidates are verified by
-comparing the following runs, then resolved leftmost-longest per article.
-Only matched candidates travel past the join, and they stay partitioned by
-news_id, so the per-article resolution needs no further shuffle.
+Text is cut into maximal runs of word and non-word characters.  A name is its
+*core* (first to last word run) plus an optional non-word head and tail.  Each
+word run is looked up among the names' first runs, candidates are verified by
+the runs that follow, and the leftmost longest ones are kept.
+
+A dictionary of up to ``INDEX_MAX_NAMES`` names is shipped with the plan: an
+article is then tagged by one expression, in the task that holds it, in batch
+jobs and streams alike.  A larger one is joined to the articles' word runs, each
+of which takes along no more than the runs that the longest name needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsignal.functions.text import WORD_CHARS, article_text, normalize_ticker, trim_unicode
@@ -24,8 +28,12 @@ from newsignal.functions.text import WORD_CHARS, article_text, normalize_ticker,
 RUN_PATTERN = f"[{WORD_CHARS}]+|[^{WORD_CHARS}]+"
 WORD_RUN = f"^[{WORD_CHARS}]"
 
-# Dictionaries up to this many distinct names are broadcast to every task.
-BROADCAST_MAX_NAMES = 200_000
+# Dictionaries up to this many distinct names become part of the plan.
+INDEX_MAX_NAMES = 20_000
+
+PATTERN = (
+    "struct<name:string,symbols:array<string>,head:string,tail:string,first_run:string,core_len:int,core:string,name_len:int>"
+)
 
 
 def company_dictionary(companies: DataFrame) -> DataFrame:
@@ -70,67 +78,116 @@ def name_patterns(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def matched_names(articles: DataFrame, dictionary: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Kept name matches per article: (news_id, *carry, mentioned_companies).
+def _is_match(p: Column, before: Column, runs: Column, at_start: Column, at_end: Column) -> Column:
+    """Whether the name pattern ``p`` matches where ``runs`` begins.
 
-    ``carry`` columns are per-article attributes passed through (grouped with
-    news_id, on which they depend), so callers need no join back to the
-    articles and the feed is shuffled only once.
+    ``runs`` holds at least the name's core and the run after it, if there is
+    one; ``at_start`` and ``at_end`` tell whether the run before the core is the
+    text's first, and the one after it the last.
     """
-    patterns = _maybe_broadcast(name_patterns(dictionary), BROADCAST_MAX_NAMES)
-    runs = articles.select(
-        "news_id", *carry,
-        F.regexp_extract_all(article_text("title", "content"), F.lit(RUN_PATTERN), 0).alias("runs"),
-    )
-    probes = runs.select("news_id", *carry, "runs", F.posexplode("runs").alias("pos0", "run"))
-    # Names start with a word; the spaces between words would be the hottest keys of the join.
-    probes = probes.where(F.col("run").rlike(WORD_RUN))
-    cand = probes.join(patterns, probes.run == patterns.first_run)
-    i = F.col("pos0") + 1
-    end_i = i + F.col("core_len") - 1
-    total = F.size("runs")
-    nxt = F.try_element_at("runs", (end_i + 1).cast("int"))
-    prv = F.try_element_at("runs", F.when(i > 1, i - 1).cast("int"))
-    core_ok = F.array_join(F.slice("runs", i.cast("int"), F.col("core_len")), "") == F.col("core")
-    tail_ok = (F.col("tail") == "") | (
-        nxt.isNotNull() & nxt.startswith(F.col("tail"))
-        & ((F.length(nxt) > F.length("tail")) | (end_i + 1 == total))
-    )
-    head_ok = (F.col("head") == "") | (
-        prv.isNotNull() & prv.endswith(F.col("head"))
-        & ((F.length(prv) > F.length("head")) | (i - 1 == 1))
-    )
-    hits = cand.where(core_ok & tail_ok & head_ok).select(
-        "news_id", *carry,
-        # Positions in half-run units, so a head or tail owns part of a neighbour run.
-        (i * 2 - F.when(F.col("head") != "", 1).otherwise(0)).alias("start"),
-        (end_i * 2 + F.when(F.col("tail") != "", 1).otherwise(0)).alias("end"),
-        "name_len",
-        "symbols",
-    )
-    ordered = F.array_sort(
-        F.collect_list(F.struct("start", (-F.col("end")).alias("neg_end"), (-F.col("name_len")).alias("neg_len"), "symbols"))
-    )
-    init = F.struct(F.lit(-1).alias("last_end"), F.array().cast("array<string>").alias("kept"))
-    resolved = F.aggregate(
-        ordered,
+    after = F.get(runs, p["core_len"])
+    core_ok = F.array_join(F.slice(runs, F.lit(1), p["core_len"]), "") == p["core"]
+    # A head or tail must not be cut out of a longer run, save at the ends of the text.
+    tail_ok = (p["tail"] == "") | (after.startswith(p["tail"]) & ((F.length(after) > F.length(p["tail"])) | at_end))
+    head_ok = (p["head"] == "") | (before.endswith(p["head"]) & ((F.length(before) > F.length(p["head"])) | at_start))
+    return core_ok & F.coalesce(tail_ok, F.lit(False)) & F.coalesce(head_ok, F.lit(False))
+
+
+def _hit(p: Column, i: Column) -> Column:
+    """A match of ``p`` whose core begins at run ``i``: its place in half runs, so that a head or tail owns part of a neighbour run."""
+    start = 2 * i - F.when(p["head"] != "", 1).otherwise(0)
+    end = 2 * (i + p["core_len"] - 1) + F.when(p["tail"] != "", 1).otherwise(0)
+    return F.struct(start.alias("start"), (-end).alias("neg_end"), (-p["name_len"]).alias("neg_len"), p["name"].alias("name"), p["symbols"].alias("symbols"))
+
+
+def _kept(hits: Column) -> Column:
+    """Distinct names, with their tickers, of the leftmost, then longest of ``hits`` that don't overlap."""
+    init = F.struct(F.lit(-2).alias("last_end"), F.array().cast("array<struct<name:string,symbols:array<string>>>").alias("kept"))
+    return F.aggregate(
+        F.array_sort(hits),
         init,
         lambda acc, m: F.when(
             m["start"] > acc["last_end"],
-            F.struct((-m["neg_end"]).alias("last_end"), F.concat(acc["kept"], m["symbols"]).alias("kept")),
+            F.struct((-m["neg_end"]).alias("last_end"), F.array_union(acc["kept"], F.array(F.struct(m["name"].alias("name"), m["symbols"].alias("symbols")))).alias("kept")),
         ).otherwise(acc),
-        lambda acc: F.array_sort(F.array_distinct(acc["kept"])),
+        lambda acc: acc["kept"],
     )
-    return hits.groupBy("news_id", *carry).agg(resolved.alias("mentioned_companies"))
 
 
-def tag_companies(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+def tickers(names: Column) -> Column:
+    """Sorted distinct tickers of matched names."""
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(names, lambda m: m["symbols"]))))
+
+
+@dataclass(frozen=True)
+class NameIndex:
+    """Name patterns dealt to buckets by the hash of their first run, as JSON."""
+
+    buckets: int
+    patterns: str
+
+    def matches(self, text: Column) -> Column:
+        """(name, symbols) of each name that ``text`` mentions, by first mention."""
+        index = F.from_json(F.lit(self.patterns), f"array<array<{PATTERN}>>")
+
+        def hits(runs: Column) -> Column:
+            def at(run: Column, i: Column) -> Column:
+                same = F.filter(F.get(index, F.pmod(F.hash(run), F.lit(self.buckets))), lambda p: p["first_run"] == run)
+                fits = lambda p: _is_match(p, F.get(runs, i - 1), F.slice(runs, i + 1, p["core_len"] + 1), i == 1, i + p["core_len"] == F.size(runs) - 1)
+                return F.transform(F.filter(same, fits), lambda p: _hit(p, i))
+
+            return _kept(F.flatten(F.transform(runs, at)))
+
+        # A one-element array binds the runs to a variable, so that the text is cut once.
+        return F.transform(F.array(F.regexp_extract_all(text, F.lit(RUN_PATTERN), 0)), hits)[0]
+
+
+def name_index(dictionary: DataFrame, max_names: int = INDEX_MAX_NAMES) -> NameIndex | None:
+    """Index of the dictionary's names; None if there are more than ``max_names``."""
+    patterns = name_patterns(dictionary)
+    fields = [F.col(c).cast(t).alias(c) for c, t in (f.split(":") for f in PATTERN[7:-1].split(","))]
+    rows = patterns.select(F.struct(*fields).alias("p"), F.hash("first_run").alias("h")).limit(max_names + 1).collect()
+    if len(rows) > max_names:
+        return None
+    buckets: list[list] = [[] for _ in range(2 * len(rows) + 1)]
+    for r in rows:
+        buckets[r.h % len(buckets)].append(r.p.asDict())
+    return NameIndex(len(buckets), json.dumps(buckets))
+
+
+def _joined_matches(articles: DataFrame, dictionary: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """(news_id, *carry, names) of the articles that mention a company, by a join of word runs with the names' first runs."""
+    patterns = name_patterns(dictionary).select(F.struct("*").alias("p"))
+    longest = F.lit(patterns.agg(F.max("p.core_len")).first()[0] or 0)
+    runs = F.regexp_extract_all(article_text("title", "content"), F.lit(RUN_PATTERN), 0)
+    around = lambda rs: F.transform(rs, lambda r, i: F.struct(i.alias("i"), F.get(rs, i - 1).alias("before"), F.slice(rs, i + 1, longest + 1).alias("runs"), F.size(rs).alias("n")))
+    probes = articles.select("news_id", *carry, F.explode(F.transform(F.array(runs), around)[0]).alias("at"))
+    # Names start with a word; the spaces between words would be the hottest keys of the join.
+    probes = probes.where(F.get("at.runs", F.lit(0)).rlike(WORD_RUN))
+    found = probes.join(patterns, F.get("at.runs", F.lit(0)) == F.col("p.first_run"))
+    p, i = F.col("p"), F.col("at.i")
+    found = found.where(_is_match(p, F.col("at.before"), F.col("at.runs"), i == 1, i + p["core_len"] == F.col("at.n") - 1))
+    return found.groupBy("news_id", *carry).agg(_kept(F.collect_list(_hit(p, i))).alias("names"))
+
+
+def matched_names(articles: DataFrame, dictionary: DataFrame, carry: tuple[str, ...] = (), max_indexed: int = INDEX_MAX_NAMES) -> DataFrame:
+    """(news_id, *carry, names) of the articles that mention a company; names are (name, symbols) by first mention.
+
+    ``carry`` columns are per-article attributes passed through, so callers need
+    no join back to the articles.
+    """
+    index = name_index(dictionary, max_indexed)
+    if index is None:
+        return _joined_matches(articles, dictionary, carry)
+    return articles.select("news_id", *carry, index.matches(article_text("title", "content")).alias("names")).where(F.size("names") > 0)
+
+
+def tag_companies(articles: DataFrame, dictionary: DataFrame, max_indexed: int = INDEX_MAX_NAMES) -> DataFrame:
     """(news_id, mentioned_companies) for every article; [] when none is named."""
-    tagged = matched_names(articles, dictionary)
+    index = name_index(dictionary, max_indexed)
+    if index is not None:
+        return articles.select("news_id", tickers(index.matches(article_text("title", "content"))).alias("mentioned_companies"))
+    tagged = _joined_matches(articles, dictionary, ()).select("news_id", tickers(F.col("names")).alias("mentioned_companies"))
     return articles.select("news_id").join(tagged, "news_id", "left").select(
         "news_id", F.coalesce("mentioned_companies", F.array().cast("array<string>")).alias("mentioned_companies")
     )
@@ -139,5 +196,5 @@ def tag_companies(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
 def mention_pairs(articles: DataFrame, dictionary: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (news_id, symbol, *carry) the article mentions; articles without mentions add nothing."""
     return matched_names(articles, dictionary, carry).select(
-        "news_id", F.explode("mentioned_companies").alias("symbol"), *carry
+        "news_id", F.explode(tickers(F.col("names"))).alias("symbol"), *carry
     )

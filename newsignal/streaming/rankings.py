@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from newsignal.functions.sentiment import article_label
 from newsignal.operators.articles import curate, current_articles, latest_per_key
 from newsignal.operators.ranking import _count_factor, rank_all, score_formula
-from newsignal.operators.tagging import matched_names
+from newsignal.operators.tagging import mention_pairs
 from newsignal.session import list_subdirs
 
 RANKING_COLUMNS = (
@@ -51,9 +51,9 @@ def contributions(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
         "news_id", "revision", "title", "content", "compound",
         article_label("sentiment", "compound").alias("label"),
     )
-    tagged = matched_names(base.select("news_id", "title", "content"), dictionary)
+    tagged = mention_pairs(base.select("news_id", "title", "content"), dictionary)
     return base.join(tagged, "news_id").select(
-        "news_id", "revision", F.explode("mentioned_companies").alias("symbol"), "compound",
+        "news_id", "revision", "symbol", "compound",
         (F.abs("compound") * 100.0).alias("impact"), "label",
     )
 

@@ -59,8 +59,17 @@ def test_longest_name_wins_and_no_overlap(spark):
         ],
         "news_id long, title string, content string",
     )
-    got = {r.news_id: r.mentioned_companies for r in tag_companies(docs, company_dictionary(dictionary)).collect()}
-    assert got == {1: ["ZA"], 2: ["ZC"], 3: ["ZD"], 4: ["ZG"], 5: [], 6: ["ZC", "ZD"]}
+    for max_indexed in (100, 0):  # by the index, and by a join
+        got = {r.news_id: r.mentioned_companies for r in tag_companies(docs, company_dictionary(dictionary), max_indexed).collect()}
+        assert got == {1: ["ZA"], 2: ["ZC"], 3: ["ZD"], 4: ["ZG"], 5: [], 6: ["ZC", "ZD"]}
+
+
+def test_very_long_article(spark):
+    # Made-up names; 120,000 words.
+    dictionary = spark.createDataFrame([("Acme", "ZA"), ("Acme Holdings", "ZB"), ("Beta", "ZC")], "name string, symbol string")
+    docs = spark.createDataFrame([(1, None, "Acme Holdings rose. " * 40_000)], "news_id long, title string, content string")
+    for max_indexed in (100, 0):
+        assert tag_companies(docs, dictionary, max_indexed).first().mentioned_companies == ["ZB"]
 
 
 def test_dictionary_cleaning(spark):
@@ -73,6 +82,6 @@ def test_tagging_is_partition_invariant(spark, sf001):
 
     cur = current(spark, sf001, "news_id", "title", "content")
     d = company_dictionary(tables.companies(spark, sf001))
-    a = tag_companies(cur, d).orderBy("news_id").collect()
+    a = tag_companies(cur, d, 0).orderBy("news_id").collect()
     b = tag_companies(cur.repartition(3, F.col("title")), d).orderBy("news_id").collect()
     assert a == b
