@@ -142,12 +142,13 @@ class NameIndex:
         return F.transform(F.array(F.regexp_extract_all(text, F.lit(RUN_PATTERN), 0)), hits)[0]
 
 
-def name_index(dictionary: DataFrame, max_names: int = INDEX_MAX_NAMES) -> NameIndex | None:
-    """Index of the dictionary's names; None if there are more than ``max_names``."""
+def name_index(dictionary: DataFrame, max_names: int | None = INDEX_MAX_NAMES) -> NameIndex | None:
+    """Index of the dictionary's names; None if there are more than ``max_names`` (itself None: no limit)."""
     patterns = name_patterns(dictionary)
     fields = [F.col(c).cast(t).alias(c) for c, t in (f.split(":") for f in PATTERN[7:-1].split(","))]
-    rows = patterns.select(F.struct(*fields).alias("p"), F.hash("first_run").alias("h")).limit(max_names + 1).collect()
-    if len(rows) > max_names:
+    patterns = patterns.select(F.struct(*fields).alias("p"), F.hash("first_run").alias("h"))
+    rows = (patterns if max_names is None else patterns.limit(max_names + 1)).collect()
+    if max_names is not None and len(rows) > max_names:
         return None
     buckets: list[list] = [[] for _ in range(2 * len(rows) + 1)]
     for r in rows:

@@ -1,27 +1,35 @@
-"""Continuously maintained weighted ticker ranking.
-
-State, updated per micro-batch and versioned by batch id:
-  * an append-only log of each article's current contribution (revision,
-    tagged tickers, compound, label), one folder per batch;
-  * additive per-(ticker, impact, label) counts and compound sums.
-A newer revision of an article retracts its old contribution (weight -1)
-and adds the new one (+1); replays and older revisions add nothing.  The
-per-ticker maximum impact stays exact under retractions because it is read
-from the counts (the largest impact with a positive count).  The ranking is
-recomputed from the counts table, whose size is bounded by the distinct
-(ticker, impact, label) triples, not by the number of articles.
+"""Continuously maintained ticker rankings, without reading earlier articles again.
+
+An article's share in the ranking is the tickers it mentions, its compound score
+and its label.  The stream's keyed state holds, for each article, the revision
+that counts now and its share.  A higher revision takes the old share back and
+adds the new one; replays and late lower revisions change nothing.
+
+Each micro-batch adds these changes to a table of counts for each ticker, impact
+and label, from which the rankings are made.  Its size is bounded by what these
+three can be, not by the number of articles.  The largest impact stays exact when
+shares are taken back: it is the largest one with a count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsignal.functions.sentiment import article_label
-from newsignal.operators.articles import curate, current_articles, latest_per_key
+from newsignal.functions.text import article_text
 from newsignal.operators.ranking import _count_factor, rank_all, score_formula
-from newsignal.operators.tagging import mention_pairs
-from newsignal.session import list_subdirs
+from newsignal.operators.tagging import NameIndex, name_index, tickers
+from newsignal.streaming.state import batch_dir, last_batch, start_on_disk
+
+SHARE = "revision int, symbols string, compound double, label string"
+CHANGE = "symbol string, compound double, label string, n long"
+COUNTS = "symbol string, impact double, label string, n long, sum_compound double"
+KEYS = ("symbol", "impact", "label")
 
 RANKING_COLUMNS = (
     "rank", "symbol", "ranking_score", "impact_score_mean", "impact_score_max", "overall_sentiment_mean",
@@ -29,115 +37,98 @@ RANKING_COLUMNS = (
 )
 
 
-def _dir(root: str, name: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
-
-
-def _committed(spark: SparkSession, root: str, name: str, below: int) -> list[int]:
-    """Batch ids below ``below`` whose ``name`` folder was completely written."""
-    ids = []
-    for d in list_subdirs(spark, f"{root.rstrip('/')}/{name}"):
-        if d.startswith("batch_id="):
-            b = int(d.split("=", 1)[1])
-            if b < below:
-                ids.append(b)
-    return sorted(ids)
+def shares(articles: DataFrame, index: NameIndex) -> DataFrame:
+    """news_id with the share of each article version; it has no tickers if its compound is null."""
+    mentioned = F.array_join(tickers(index.matches(article_text("title", "content"))), "\n")
+    return articles.select(
+        "news_id", "revision", F.when(F.col("compound").isNotNull(), mentioned).otherwise("").alias("symbols"),
+        "compound", article_label("sentiment", "compound").alias("label"),
+    )
 
 
-def contributions(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(news_id, revision, symbol, compound, impact, label) for tagged articles with a compound."""
-    cur = curate(articles)
-    base = cur.where(F.col("compound").isNotNull()).select(
-        "news_id", "revision", "title", "content", "compound",
-        article_label("sentiment", "compound").alias("label"),
-    )
-    tagged = mention_pairs(base.select("news_id", "title", "content"), dictionary)
-    return base.join(tagged, "news_id").select(
-        "news_id", "revision", "symbol", "compound",
-        (F.abs("compound") * 100.0).alias("impact"), "label",
+def _replace_share(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep an article's highest revision in ``state``; -1 for each ticker of the share it replaces, +1 for each new one."""
+    old = state.get if state.exists else None
+    newest = None
+    for rows in versions:
+        for row in rows[["revision", "symbols", "compound", "label"]].itertuples(index=False, name=None):
+            if newest is None or row[0] > newest[0]:
+                newest = row
+    if old is not None and newest[0] <= old[0]:
+        return
+    newest = (int(newest[0]), newest[1], None if pd.isna(newest[2]) else float(newest[2]), newest[3])
+    state.update(newest)
+    changes = [(s, x[2], x[3], n) for x, n in ((old, -1), (newest, 1)) if x for s in x[1].split("\n") if s]
+    if changes:
+        yield pd.DataFrame(changes, columns=["symbol", "compound", "label", "n"])
+
+
+def share_changes(stream: DataFrame, index: NameIndex) -> DataFrame:
+    """What each micro-batch changes: a row for each ticker that an article's share loses (n = -1) or gains (1)."""
+    return shares(stream, index).groupBy("news_id").applyInPandasWithState(
+        _replace_share, CHANGE, SHARE, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, dictionary: DataFrame) -> None:
-    """Apply one micro-batch to the state and write the new ranking version."""
-    latest = current_articles(batch).select("news_id", "revision", "title", "content", "compound", "sentiment",
-                                            "date", "source", "symbol", "neg", "neu", "pos", "ingested_at")
-    prior_ids = _committed(spark, state_dir, "articles", batch_id)
-    if prior_ids:
-        log = spark.read.parquet(*[_dir(state_dir, "articles", b) for b in prior_ids])
-        known = latest_per_key(log.select("news_id", "revision").distinct(), "news_id", [F.col("revision").desc()])
-    else:
-        log = None
-        known = spark.createDataFrame([], "news_id long, revision int")
-    newer = latest.join(known.withColumnRenamed("revision", "_old"), "news_id", "left").where(
-        F.col("_old").isNull() | (F.col("revision") > F.col("_old"))
-    )
-    # The article log records every accepted version (also untagged ones) so later
-    # revisions are compared with the true current revision.
-    adds = contributions(newer.drop("_old"), dictionary)
-    accepted = newer.select("news_id", "revision").join(adds, ["news_id", "revision"], "left").select(
-        "news_id", "revision", "symbol", "compound", "impact", "label"
+def update_batch(changes: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Add the changes of one micro-batch to the counts, and publish the ranking that they give."""
+    spark = changes.sparkSession
+    added = changes.groupBy("symbol", (F.abs("compound") * 100.0).alias("impact"), "label").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("compound")).alias("sum_compound")
     )
-    accepted.write.mode("overwrite").parquet(_dir(state_dir, "articles", batch_id))
-    accepted = spark.read.parquet(_dir(state_dir, "articles", batch_id))
-    if log is not None:
-        changed = accepted.select("news_id").distinct()
-        old_rev = known.join(changed, "news_id")
-        removed = log.join(old_rev, ["news_id", "revision"]).where(F.col("symbol").isNotNull())
-        deltas = removed.withColumn("w", F.lit(-1)).unionByName(
-            accepted.where(F.col("symbol").isNotNull()).withColumn("w", F.lit(1))
-        )
-    else:
-        deltas = accepted.where(F.col("symbol").isNotNull()).withColumn("w", F.lit(1))
-    delta_counts = deltas.groupBy("symbol", "impact", "label").agg(
-        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("compound")).alias("sum_compound")
-    )
-    prior_counts = _committed(spark, state_dir, "counts", batch_id)
-    if prior_counts:
-        old = spark.read.parquet(_dir(state_dir, "counts", prior_counts[-1]))
-        merged = old.unionByName(delta_counts).groupBy("symbol", "impact", "label").agg(
+    before = last_batch(spark, state_dir, "counts", below=batch_id)
+    if before:
+        added = spark.read.schema(COUNTS).parquet(before).unionByName(added).groupBy(*KEYS).agg(
             F.sum("n").alias("n"), F.sum("sum_compound").alias("sum_compound")
         )
-    else:
-        merged = delta_counts
-    merged.where(F.col("n") != 0).write.mode("overwrite").parquet(_dir(state_dir, "counts", batch_id))
-    counts = spark.read.parquet(_dir(state_dir, "counts", batch_id))
-    ranking_from_counts(counts).write.mode("overwrite").parquet(_dir(state_dir, "ranking", batch_id))
+    # The changes are read once: reading them again would run the stateful part twice.
+    added.where("n <> 0").write.mode("overwrite").parquet(batch_dir(state_dir, "counts", batch_id))
+    counts = spark.read.schema(COUNTS).parquet(batch_dir(state_dir, "counts", batch_id))
+    ranking_from_counts(counts).write.mode("overwrite").parquet(batch_dir(state_dir, "ranking", batch_id))
 
 
 def ranking_from_counts(counts: DataFrame) -> DataFrame:
-    """Weighted ranking from per-(ticker, impact, label) counts."""
+    """Weighted ranking from per-(ticker, impact, label) counts, with the ticker's totals behind it."""
+    of_label = lambda k: F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0))
     per = counts.groupBy("symbol").agg(
-        F.sum("n").alias("news_count"),
-        (F.sum("sum_compound") / F.sum("n")).alias("overall_sentiment_mean"),
-        (F.sum(F.col("n") * F.col("impact")) / F.sum("n")).alias("impact_score_mean"),
-        F.max(F.when(F.col("n") > 0, F.col("impact"))).alias("impact_score_max"),
-        (F.sum(F.when(F.col("label") == "POSITIVE", F.col("n")).otherwise(0)) / F.sum("n")).alias("positive_ratio"),
-        (F.sum(F.when(F.col("label") == "NEGATIVE", F.col("n")).otherwise(0)) / F.sum("n")).alias("negative_ratio"),
-        (F.sum(F.when(F.col("label") == "NEUTRAL", F.col("n")).otherwise(0)) / F.sum("n")).alias("neutral_ratio"),
-    ).where(F.col("news_count") > 0)
-    per = _count_factor(per.withColumn("news_count", F.col("news_count").cast("long")))
-    per = per.withColumn(
-        "ranking_score", score_formula(F.col("overall_sentiment_mean"), F.col("impact_score_mean")) * F.col("count_factor")
+        F.sum("n").alias("news_count"), F.sum("sum_compound").alias("compound_sum"),
+        F.sum(F.col("n") * F.col("impact")).alias("impact_sum"), F.max("impact").alias("impact_score_max"),
+        of_label("POSITIVE").alias("positive_count"), of_label("NEGATIVE").alias("negative_count"), of_label("NEUTRAL").alias("neutral_count"),
     )
-    return rank_all(per).select(*RANKING_COLUMNS)
+    share = lambda c: F.col(c) / F.col("news_count")
+    per = _count_factor(per).withColumns({
+        "overall_sentiment_mean": share("compound_sum"), "impact_score_mean": share("impact_sum"),
+        "positive_ratio": share("positive_count"), "negative_ratio": share("negative_count"), "neutral_ratio": share("neutral_count"),
+    })
+    return rank_all(per.withColumn(
+        "ranking_score", score_formula(F.col("overall_sentiment_mean"), F.col("impact_score_mean")) * F.col("count_factor")
+    ))
 
 
 def start_rankings(stream: DataFrame, state_dir: str, checkpoint_dir: str, dictionary: DataFrame,
                    trigger: dict | None = None):
     """Start the ranking query; the ranking table is replaced after every micro-batch."""
-    spark = stream.sparkSession
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda df, bid: update_batch(spark, df, bid, state_dir, dictionary)
+    index = name_index(dictionary, max_names=None)
+    writer = share_changes(stream, index).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda df, batch_id: update_batch(df, batch_id, state_dir)
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_on_disk(writer.trigger(**(trigger or {"availableNow": True})))
+
+
+def _published(spark: SparkSession, state_dir: str) -> DataFrame:
+    latest = last_batch(spark, state_dir, "ranking")
+    return spark.read.parquet(latest) if latest else ranking_from_counts(spark.createDataFrame([], COUNTS))
 
 
 def read_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The ranking table after the latest completed micro-batch."""
-    ids = _committed(spark, state_dir, "ranking", 1 << 62)
-    if not ids:
-        return spark.createDataFrame([], "rank int, symbol string, ranking_score double, impact_score_mean double, "
-                                          "impact_score_max double, overall_sentiment_mean double, positive_ratio double, "
-                                          "negative_ratio double, neutral_ratio double, news_count bigint, count_factor double")
-    return spark.read.parquet(_dir(state_dir, "ranking", ids[-1]))
+    """The ranking after the latest completed micro-batch."""
+    return _published(spark, state_dir).select(*RANKING_COLUMNS)
+
+
+def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Each ticker's running totals after the latest completed micro-batch, ranked by the score that they give."""
+    per = _published(spark, state_dir).withColumn("ranking_score", F.round("ranking_score", 9))
+    return rank_all(per.drop("rank")).select(
+        "rank", "symbol", "ranking_score", "news_count", F.round("compound_sum", 6).alias("compound_sum"), F.round("impact_sum", 6).alias("impact_sum"),
+        "positive_count", "negative_count", "neutral_count",
+    )
