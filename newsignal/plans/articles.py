@@ -17,9 +17,10 @@ from newsignal.functions.text import (
 )
 from newsignal.operators.articles import curate, merge_curated
 from newsignal.operators.preprocess import add_processed_tokens
+from newsignal.operators.tagging import matched_names, tickers
 from newsignal.operators.tagging import tag_companies as tag
 from newsignal.plans.common import articles, dictionary
-from newsignal.session import scratch_path
+from newsignal.session import cut_lineage, scratch_path
 from newsignal.sources import tables
 from newsignal.sources.news_csv import read_news_csv
 from newsignal.sources.versions import newest_version, store_table
@@ -154,6 +155,24 @@ def tag_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag(cur, dictionary(spark, data_dir))
 
 
+def tagging_recall_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name of a ticker: the share of the ticker's articles that it finds, and those that no other name finds."""
+    names = dictionary(spark, data_dir)
+    found = matched_names(articles(spark, data_dir, "news_id", "title", "content"), names)
+    aliases = lambda s: F.transform(F.filter("names", lambda m: F.array_contains(m["symbols"], s)), lambda m: m["name"])
+    per_article = F.explode(F.transform(tickers(F.col("names")), lambda s: F.struct(s.alias("symbol"), F.array_sort(aliases(s)).alias("aliases"))))
+    # Articles are counted for each set of a ticker's names, of which there are few.
+    sets = cut_lineage(found.select(per_article.alias("t")).groupBy("t.symbol", "t.aliases").agg(F.count("*").alias("n")))
+    totals = sets.groupBy("symbol").agg(F.sum("n").alias("ticker_articles"))
+    each = sets.select("symbol", "n", F.explode("aliases").alias("alias"), (F.size("aliases") == 1).alias("alone"))
+    per_alias = each.groupBy("symbol", "alias").agg(F.sum("n").alias("alias_articles"), F.sum(F.when(F.col("alone"), F.col("n"))).alias("only_articles"))
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return names.select("symbol", F.col("name").alias("alias")).join(per_alias, ["symbol", "alias"], "left").join(totals, "symbol", "left").select(
+        "symbol", "alias", n("ticker_articles").alias("ticker_articles"), n("alias_articles").alias("alias_articles"),
+        (n("alias_articles") / F.col("ticker_articles")).alias("alias_share"), n("only_articles").alias("only_articles"),
+    )
+
+
 def symbols_with_supplied(title="title", content="content", symbol="symbol"):
     return merge_symbol(extract_symbols(article_text(title, content)), symbol)
 
