@@ -81,11 +81,11 @@ def with_bigrams(terms: Column) -> Column:
 def _counts_of_top(docs: DataFrame, terms: Column, top: int) -> tuple[DataFrame, DataFrame]:
     """(news_id, term, term_index, tf) over the ``top`` most frequent terms, and (term, term_index, df).
 
-    The vocabulary comes first: other terms are dropped as they leave their
-    article, before anything is counted per article or stored.  Both passes
-    are in one plan and share the shuffle that finds the current articles.
+    Each article's terms are stored first, so that its text is cleaned and cut
+    once, for the vocabulary and for the counts.  Terms outside the vocabulary are
+    dropped as they leave their article.
     """
-    listed = docs.select("news_id", terms.alias("terms"))
+    listed = cut_lineage(docs.select("news_id", terms.alias("terms")))
     totals = listed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("total"))
     vocab = F.broadcast(top_terms(totals, top, "term").select("term", "term_index"))
     known = listed.select("news_id", F.explode("terms").alias("term")).join(vocab, "term")
@@ -99,14 +99,36 @@ def term_counts(docs: DataFrame, top: int = 100) -> DataFrame:
     return per_doc.select("news_id", "term", F.col("tf").alias("count"))
 
 
+def inverse_frequencies(vocab: DataFrame, docs: DataFrame) -> DataFrame:
+    """(term, term_index, idf) of a vocabulary with document frequencies ``df`` in ``docs``, smoothed."""
+    n = docs.agg(F.count(F.lit(1)).alias("_n"))
+    return vocab.crossJoin(n).select("term", "term_index", (F.log((1 + F.col("_n")) / (1 + F.col("df"))) + 1).alias("idf"))
+
+
+def normalised_weights(per_doc: DataFrame, idf: DataFrame) -> DataFrame:
+    """(news_id, term, term_index, weight): counts ``tf`` times ``idf``, with length 1 for each article."""
+    raw = per_doc.select("news_id", "term", "tf").join(F.broadcast(idf), "term").withColumn("raw", F.col("tf") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("news_id")))
+    return raw.select("news_id", "term", "term_index", (F.col("raw") / norm).alias("weight"))
+
+
+def fit_tfidf(docs: DataFrame, top: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary of the ``top`` most frequent uni- and bigrams with their idf, and the weights of ``docs``."""
+    per_doc, vocab = _counts_of_top(docs, with_bigrams(vector_terms(F.col("processed_content"))), top)
+    idf = inverse_frequencies(vocab, docs)
+    return idf, normalised_weights(per_doc, idf)
+
+
 def tfidf(docs: DataFrame, top: int = 1000) -> DataFrame:
     """Smoothed, L2-normalised TF-IDF of unigrams and bigrams over the top grams, long form.
 
     Also returns ``term_index`` (0-based vocabulary position) for matrix use.
     """
-    per_doc, vocab = _counts_of_top(docs, with_bigrams(vector_terms(F.col("processed_content"))), top)
-    n = docs.agg(F.count(F.lit(1)).alias("_n"))
-    idf = vocab.crossJoin(n).select("term", (F.log((1 + F.col("_n")) / (1 + F.col("df"))) + 1).alias("idf"))
-    raw = per_doc.join(F.broadcast(idf), "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("news_id")))
-    return raw.select("news_id", "term", "term_index", (F.col("raw") / norm).alias("weight"))
+    return fit_tfidf(docs, top)[1]
+
+
+def apply_tfidf(docs: DataFrame, idf: DataFrame) -> DataFrame:
+    """Weights of other articles in a fitted vocabulary; grams that it lacks don't count."""
+    grams = docs.select("news_id", F.explode(with_bigrams(vector_terms(F.col("processed_content")))).alias("term"))
+    known = grams.join(F.broadcast(idf.select("term")), "term").groupBy("news_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return normalised_weights(known, idf)

@@ -56,11 +56,14 @@ def process_news(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 def processed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the processed article table."""
-    cur = articles(spark, data_dir, "news_id", "content", "date")
+    return processed_table(articles(spark, data_dir, "news_id", "content", "date"), tables.noun_lemmas(spark, data_dir))
+
+
+def processed_table(cur: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """The processed form of the current articles ``cur`` that have a text and a date."""
     cur = cur.withColumn("published_date", parse_published_date("date")).where(
         F.col("content").isNotNull() & F.col("published_date").isNotNull()
     )
-    lemmas = tables.noun_lemmas(spark, data_dir)
     df = add_processed_tokens(cur, lemmas)
     terms = financial_term_columns("content")
     return df.select(

@@ -13,8 +13,8 @@ from newsignal.session import cut_lineage
 
 def svd_features(spark: SparkSession, data_dir: str, k: int = 100, top: int = 1000) -> DataFrame:
     """Projection of each article's TF-IDF vector onto the top-k right singular vectors."""
-    docs = cut_lineage(processed_docs(spark, data_dir).select("news_id", "processed_content"))
-    long_form = cut_lineage(tfidf(docs, top))
+    docs = processed_docs(spark, data_dir)
+    long_form = tfidf(docs, top)
     size = top
     vectors = cut_lineage(SVD.article_vectors(long_form))
     n_rows = docs.count()
