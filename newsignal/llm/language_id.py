@@ -80,24 +80,27 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[
 
 
 def fit_language_model(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", buckets: int = 1 << 15, max_docs: int = 20_000
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", buckets: int = 1 << 15, max_docs: int = 20_000, id_col: str = "doc_id", max_languages: int = 2000
 ) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a text and a language.
 
     At most about ``max_docs`` documents are read, the same number of each
-    language where there are enough, chosen by a hash of the text; more change
-    a matrix of this size little.  Without any labelled row the model knows no
-    language and finds every text undetermined.
+    language where there are enough, chosen by a hash of id and text; more change
+    a matrix of this size little.  Every language is learned; a matrix of more than
+    ``max_languages`` would be too large to ship, so that is an error.  Without any
+    labelled row the model knows no language and finds every text undetermined.
     """
-    seen = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in seen.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()}
+    seen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    sizes = {r.lang: r["count"] for r in seen.groupBy("lang").count().limit(max_languages + 1).collect()}
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} languages in column {lang_col}")
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((buckets + 1, 0), np.float32))
     share = F.element_at(
         F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_docs / len(sizes) / n))]), F.col("lang")
     )
-    picked = seen.where((F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)) < share)
+    picked = seen.where((F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / (1 << 20)) < share).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), buckets + 1), np.int64)

@@ -14,6 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsignal.session import cut_lineage
+
+
+MAX_BROADCAST_SOURCES = 200_000
+
 
 def repetition_rates(
     docs: DataFrame, source_col: str = "source", text_col: str = "text", weights: Mapping[str, float] | None = None, exponent: float = 0.5, epochs: float = 1.0
@@ -74,11 +79,15 @@ def mix_sources(
 
     Rows are dealt to partitions and sorted in them by mix_order, a hash of the
     document, the copy and ``seed``.  Rows that are equal in id and text draw
-    the same number; documents of a source without any text don't appear.
+    the same number; documents of a source without any text don't appear.  Null
+    texts have no length but are drawn like others of their source; an empty table
+    gives an empty mix.  Columns named mix_copy and mix_order are replaced.
     """
-    rates = repetition_rates(docs, source_col, text_col, weights, exponent, epochs).select(
+    rates = cut_lineage(repetition_rates(docs, source_col, text_col, weights, exponent, epochs).select(
         F.col("source").alias("__mix_source"), F.col("rate").alias("__mix_rate")
-    )
+    ))
+    if rates.count() <= MAX_BROADCAST_SOURCES:
+        rates = F.broadcast(rates)  # else the join would shuffle all texts once more
     key = [F.col(id_col), F.col(text_col)]
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
     drawn = docs.join(rates, docs[source_col].eqNullSafe(rates["__mix_source"])).withColumn("__mix_n", poisson_count(uniform, F.col("__mix_rate")))

@@ -164,17 +164,17 @@ def _examples(found: list[tuple[str, int, str, str]], seed: int, n: int = 6000)
     return np.stack(x), np.stack(y)
 
 
-def train_tagger(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000, max_spans: int = 2_000, steps: int = 250, seed: int = 11) -> tagger.Weights:
+def train_tagger(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000, max_spans: int = 2_000, steps: int = 250, seed: int = 11, id_col: str = "doc_id") -> tagger.Weights:
     """Train the tagger on labelled spans in their surroundings.
 
-    About ``max_docs`` documents, chosen by a hash, are searched for regular
+    About ``max_docs`` documents, chosen by a hash of id and text, are searched for regular
     spans; up to ``max_spans`` of them, with the text around them, reach the
     driver.  Half of the examples hold a span as found or respelled, or a
     made-up one of a kind that is rare; the others hold other numbers.
     """
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     share = min(1.0, max_docs / max(1, texts.count()))
-    picked = texts.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 20)) < share * (1 << 20))
+    picked = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,11 +285,12 @@ def _overlaps(taken: list[tuple[int, int]], start: int, end: int) -> bool:
 def mask_personal_data(found: DataFrame, text_col: str = "text") -> DataFrame:
     """``found`` with each span of the text replaced by its kind in angle brackets; spans that overlap give one mark."""
     text, spans = F.col(text_col), F.col("spans")
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    start = F.struct(F.array().cast("array<string>").alias("done"), F.lit(0).alias("at"))
 
     def step(acc, s):
-        mark = F.concat(acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.when(s["start"] >= acc["at"], mark).otherwise(acc["done"]).alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))
+        before = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
+        marked = F.concat(acc["done"], F.array(before, F.concat(F.lit("<"), s["kind"], F.lit(">"))))
+        return F.struct(F.when(s["start"] >= acc["at"], marked).otherwise(acc["done"]).alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))
 
-    masked = F.aggregate(spans, start, step, lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text))
+    pieces = F.aggregate(spans, start, step, lambda acc: F.array_append(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text))

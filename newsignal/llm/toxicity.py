@@ -90,20 +90,21 @@ def fit_toxicity_model(
     ridge: float = 3e-5,
     steps: int = 1500,
     toxic_weight: float = 3.0,
+    id_col: str = "doc_id",
 ) -> ToxicityModel:
     """Learn from the rows of ``docs`` whose label is 0 or 1.
 
-    About ``max_docs`` labelled rows are used, chosen by a hash.  Only their
+    About ``max_docs`` labelled rows are used, chosen by a hash of id and text.  Only their
     telling words, at most ``n_words``, reach the driver, where the weights are
     fitted in numpy; a toxic text weighs as much as ``toxic_weight`` others, as
     there are few.  With labels of one class, or none, the model scores every
     text at that class's (smoothed) share.
     """
-    rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     n, k = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = min(1.0, max_docs / max(n, 1))
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 20)) < share * (1 << 20))
+        rows = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < share * (1 << 20))
     rows = rows.persist()
     base = float(np.log((k + 1) / (n - k + 1)))
     found = _telling_words(rows, n_words, min_docs)
