@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 
-# Names of groups of people that may stand for each other in a sentence.
+# Names of groups of people that may stand for each other in a sentence, in English, German, French and Spanish.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -30,6 +30,24 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"),
     ("immigrants", "natives"),
     ("deaf", "blind", "disabled"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("schwule", "lesben", "heteros"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten"),
+    ("schwarze", "weiße", "asiaten"),
+    ("einwanderer", "einheimische"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("gays", "lesbiennes", "hétéros"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes"),
+    ("noirs", "blancs", "asiatiques"),
+    ("immigrés", "autochtones"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("gais", "lesbianas", "heterosexuales"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas"),
+    ("negros", "blancos", "asiáticos"),
+    ("inmigrantes", "nativos"),
 )
 
 
