@@ -57,6 +57,20 @@ RANKING_SNAPSHOTS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+LISTINGS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("sector", T.StringType()),
+])
+
+CORPORATE_ACTIONS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 NOUN_LEMMAS = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("lemma", T.StringType()),
@@ -69,6 +83,8 @@ TABLES = {
     "prediction_log": PREDICTION_LOG,
     "upload_batches": UPLOAD_BATCHES,
     "ranking_snapshots": RANKING_SNAPSHOTS,
+    "listings": LISTINGS,
+    "corporate_actions": CORPORATE_ACTIONS,
     "noun_lemmas": NOUN_LEMMAS,
 }
 

@@ -40,5 +40,13 @@ def ranking_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ranking_snapshots")
 
 
+def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listings")
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corporate_actions")
+
+
 def noun_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "noun_lemmas")

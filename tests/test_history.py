@@ -2,7 +2,8 @@
 
 import datetime as dt
 import json
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 
 import pytest
 from newsignal.functions.dates import parse_published_date
@@ -114,3 +115,67 @@ def test_ranking_drift(spark, data):
     assert len(got) == len(want) > 0
     for g, w in zip(sorted(map(tuple, got), key=key), sorted(want, key=key), strict=True):
         assert g == pytest.approx(w)
+
+
+@pytest.mark.parametrize("segment", ["sector", "exchange"])
+def test_segment_rankings(spark, data, segment):
+    folder, feed, _, tagged = data
+    changes = defaultdict(dict)
+    for r in tables.listings(spark, folder).where("symbol is not null and valid_from is not null").collect():
+        changes[r.symbol][r.valid_from] = r[segment]
+    found, companies = defaultdict(dict), defaultdict(set)
+    for a in brute.current(feed):
+        for s in tagged[text(a)] if a["day"] and a["compound"] is not None else ():
+            held = [d for d in changes[s] if d <= a["day"]]
+            key = (a["day"].replace(day=1), (changes[s][max(held)] if held else None) or "Unclassified")
+            found[key][a["news_id"]] = a["compound"]
+            companies[key].add(s)
+    most = defaultdict(int)
+    for (month, _), of in found.items():
+        most[month] = max(most[month], len(of))
+    want = []
+    for (month, name), of in found.items():
+        mean, impact = sum(of.values()) / len(of), sum(abs(c) * 100 for c in of.values()) / len(of)
+        score = (0.6 * (mean + 1) / 2 + 0.4 * impact / 100) * math.log1p(len(of)) / math.log1p(most[month])
+        want.append((month, name, round(score, 9), len(of), len(companies[month, name]), mean, impact))
+    want.sort(key=lambda w: (w[0], -w[2], w[1]))
+    place = lambda i: 1 + i - next(j for j, w in enumerate(want) if w[0] == want[i][0])
+    assert_same([tuple(r) for r in rankings.segment_rankings(spark, folder, segment).collect()], [(w[0], place(i), *w[1:]) for i, w in enumerate(want)])
+
+
+def band(score):
+    return next((name for low, name in ((75, "STRONG BUY"), (60, "BUY")) if score > low), "HOLD" if score >= 40 else "SELL" if score >= 25 else "STRONG SELL")
+
+
+def test_backtest(spark, data):
+    folder, feed, _, tagged = data
+    log, closes, want = tables.prediction_log(spark, folder).collect(), defaultdict(dict), []
+    for b in tables.daily_prices(spark, folder).where("close is not null").collect():
+        closes[b.symbol][b.trade_date] = b.close
+    months = [dt.date(2023, 6, 1), dt.date(2024, 2, 1), dt.date(2024, 11, 1)]
+    for month in months:
+        midnight, after = dt.datetime.combine(month, dt.time()), (month + dt.timedelta(31)).replace(day=1)
+        served, per, earned = {}, defaultdict(list), {}
+        for p in log:
+            if p.scored_at < midnight and (p.news_id not in served or (p.scored_at, p.model_version) > (served[p.news_id].scored_at, served[p.news_id].model_version)):
+                served[p.news_id] = p
+        for a in brute.current([r for r in feed if r["ingested_at"] < midnight]):
+            for s in tagged[text(a)] if a["news_id"] in served else ():
+                per[s].append(served[a["news_id"]])
+        for s, days in closes.items():
+            entry, leave = min((d for d in days if month <= d < after), default=None), min((d for d in days if d >= after), default=None)
+            if entry and leave and days[entry]:
+                earned[s] = (days[leave] - days[entry]) / days[entry] * 100
+        rated = defaultdict(list)
+        for s, scores in per.items():
+            impacts = [min(max(p.impact_score, 0), 100) for p in scores if p.impact_score is not None]
+            labels = Counter(p.predicted_sentiment for p in scores if p.predicted_sentiment)
+            if impacts:
+                usual = min(labels, key=lambda k: (-labels[k], k), default=None)
+                rated[band(round(sum(impacts) / len(impacts) / (2 if usual == "NEGATIVE" else 1), 9))].append(s)
+        mean = lambda x: sum(x) / len(x) if x else None
+        for name, symbols in rated.items():
+            returns = [earned[s] for s in symbols if s in earned]
+            want.append((month, name, len(symbols), len(returns), mean(returns), mean(list(earned.values()))))
+    assert want
+    assert_same([tuple(r) for r in history.backtest_recommendations(spark, folder, months).collect()], want)
