@@ -2,10 +2,12 @@
 
 import json
 import os
+import re
 from collections import Counter
 
 import pytest
 
+from newsignal.functions.text import COMMON_CAPS
 from newsignal.ml import text as TX
 from newsignal.plans import articles, evaluation, pipeline, rankings, served, snapshots, text_models, training, uploads
 from newsignal.sources import tables
@@ -158,6 +160,21 @@ def test_classifying_with_saved_models(spark, small, tmp_path):
     assert _same(labels, text_models.classify_text(spark, small, models))
     assert labels.count() == text_models.analyze_articles(spark, small, models).count()
 
+    accepted = {(r.batch_id, r.record_no): r for r in uploads.validate_article_batch(spark, small).where("valid").collect()}
+    for _ in range(2):
+        analyzed = uploads.analyze_uploads(spark.newSession(), small, models, str(tmp_path / "uploads")).collect()
+        assert len(analyzed) == len(accepted) > 0
+    by_text = {}
+    for r in analyzed:
+        a = accepted[r.batch_id, r.record_no]
+        found = [w for w in re.findall(r"\b[A-Z]{1,5}\b", f"{a.title} {a.content}") if w not in COMMON_CAPS]
+        supplied = (a.symbol or "").upper()
+        assert (r.title, r.date, r.source) == (a.title, a.date, a.source)
+        assert r.extracted_symbols == found + [supplied] * (supplied not in ("", *found))
+        assert by_text.setdefault((a.title, a.content), r[5:9]) == r[5:9]
+    with pytest.raises(FileNotFoundError):
+        uploads.analyze_uploads(spark, small, str(tmp_path / "nothing"))
+
 
 def test_text_that_tells_the_label_is_learned(spark):
     # Made up: one word decides the label.
