@@ -179,3 +179,53 @@ def test_backtest(spark, data):
             want.append((month, name, len(symbols), len(returns), mean(returns), mean(list(earned.values()))))
     assert want
     assert_same([tuple(r) for r in history.backtest_recommendations(spark, folder, months).collect()], want)
+
+
+def test_decayed_ranking(spark, data):
+    _, feed, _, tagged = data
+    as_of, per = dt.date(2024, 6, 30), defaultdict(list)
+    for a in brute.current(feed):
+        if a["compound"] is not None and a["day"] and a["day"] <= as_of:
+            for s in tagged[text(a)]:
+                per[s].append((0.5 ** ((as_of - a["day"]).days / 7), a["compound"]))
+    most, want = max(map(len, per.values())), []
+    for s, rows in per.items():
+        weight = sum(w for w, _ in rows)
+        mean, impact = sum(w * c for w, c in rows) / weight, sum(w * abs(c) * 100 for w, c in rows) / weight
+        factor = math.log1p(len(rows)) / math.log1p(most)
+        want.append((s, mean, impact, len(rows), factor, (0.6 * (mean + 1) / 2 + 0.4 * impact / 100) * factor))
+    got = rankings.decayed_ranking(spark, data[0], str(as_of)).orderBy("rank").collect()
+    assert_same([tuple(r)[1:] for r in got], want)
+    assert [r.rank for r in got] == list(range(1, len(want) + 1))
+    assert all(a.ranking_score >= b.ranking_score for a, b in zip(got, got[1:]))
+
+
+def test_daily_news_beside_prices(spark, data):
+    folder, feed, _, tagged = data
+    news, closes, returns = defaultdict(list), defaultdict(dict), {}
+    for a in brute.current(feed):
+        for s in tagged[text(a)] if a["day"] else ():
+            news[s, a["day"]].append(a["compound"])
+    for b in tables.daily_prices(spark, folder).where("close is not null").collect():
+        closes[b.symbol][b.trade_date] = b.close
+    for s, days in closes.items():
+        last = None
+        for d in sorted(days):
+            returns[s, d] = (days[d], (days[d] - last) / last * 100 if last else None)
+            last = days[d]
+    want = []
+    for key in news.keys() | returns.keys():
+        scores = [c for c in news.get(key, ()) if c is not None]
+        want.append((*key, len(news.get(key, ())), sum(scores) / len(scores) if scores else None, *returns.get(key, (None, None))))
+    assert_same([tuple(r) for r in rankings.sentiment_price_daily(spark, folder).collect()], want)
+
+
+def test_recent_news(spark, data):
+    folder, feed, _, tagged = data
+    as_of, want = dt.date(2024, 6, 30), []
+    for a in brute.current(feed):
+        if a["day"] and as_of - dt.timedelta(30) < a["day"] <= as_of:
+            supplied = (a["symbol"] or "").strip().upper()
+            matched = sorted({*tagged[text(a)], *([supplied] if supplied else [])})
+            want += [(a["news_id"], a["day"], a["title"], matched)] if matched else []
+    assert_same([tuple(r) for r in rankings.recent_news(spark, folder, as_of=str(as_of), days=30).collect()], want)
