@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from newsignal.ml import text as TX
 from newsignal.plans import features, text_models, topics, training, vocabulary
 from newsignal.plans.splits import random_split_frame
 from newsignal.plans.common import articles
 from newsignal.functions.sentiment import article_label
-from newsignal.operators.vocabulary import vector_terms
+from newsignal.operators.vocabulary import vector_terms, with_bigrams
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +114,13 @@ def test_topics_and_embeddings(spark, sf0001):
     assert all(abs(sum(r.topic_shares) - 1) < 1e-6 and 0 <= r.dominant_topic < len(r.topic_shares) for r in shares)
     emb = topics.document_embedding(spark, sf0001).collect()
     assert emb and all(len(r.embedding) == 50 for r in emb)
+
+
+def test_candidates_share_their_features(spark, monkeypatch):
+    # Made up: two labels with a word each.
+    rows = [(i, "AB"[i % 2], ["xy"[i % 2], "z"], ("train", "train", "validation")[i % 3]) for i in range(30)]
+    data = spark.createDataFrame(rows, "news_id long, target string, terms array<string>, split string")
+    fits, fit = [], TX.CountVectorizer._fit
+    monkeypatch.setattr(TX.CountVectorizer, "_fit", lambda self, df: fits.append(1) or fit(self, df))
+    text_models.select_candidate(data)
+    assert len(fits) == 1
