@@ -124,3 +124,14 @@ def test_candidates_share_their_features(spark, monkeypatch):
     monkeypatch.setattr(TX.CountVectorizer, "_fit", lambda self, df: fits.append(1) or fit(self, df))
     text_models.select_candidate(data)
     assert len(fits) == 1
+
+
+def test_topics_are_fitted_on_stored_counts(spark, sf0001):
+    _, _, counts, _ = topics._lda(spark, sf0001)
+    assert all("topic-counts" in f for f in counts.inputFiles())
+
+
+def test_bigrams_cut_the_text_once(spark):
+    df = spark.createDataFrame([("big red dog",), ("one",), ("",)], "t string").select(with_bigrams(vector_terms(F.col("t"))).alias("g"))
+    assert [r.g for r in df.collect()] == [["big", "red", "dog", "big red", "red dog"], ["one"], []]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
