@@ -58,6 +58,14 @@ def test_whole_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_documents_come_with_a_second_segmentation(spark):
+    docs = spark.createDataFrame([(1, "the old house by the river", "en", "web"), (2, None, "en", "web")], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    (other,) = found[1].others
+    assert other.ids != found[1].ids and other.score <= found[1].score
+    assert found[2].ids == found[2].others == []
+
+
 def test_too_many_languages_are_an_error(spark):
     docs = spark.createDataFrame([(i, "some text", f"l{i}") for i in range(5)], "doc_id long, text string, lang string")
     assert len(fit_language_model(docs, max_languages=5).languages) == 5
