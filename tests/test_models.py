@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from newsignal.ml import tabular
 from newsignal.ml import text as TX
 from newsignal.plans import features, text_models, topics, training, vocabulary
 from newsignal.plans.splits import random_split_frame
@@ -135,3 +136,13 @@ def test_bigrams_cut_the_text_once(spark):
     df = spark.createDataFrame([("big red dog",), ("one",), ("",)], "t string").select(with_bigrams(vector_terms(F.col("t"))).alias("g"))
     assert [r.g for r in df.collect()] == [["big", "red", "dog", "big red", "red dog"], ["one"], []]
     assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_gram_counts_are_stored_before_they_are_weighted(spark, monkeypatch):
+    # Made-up texts of two words each.
+    train = spark.createDataFrame([(["ab"[i % 2], "cde"[i % 3]],) for i in range(12)], "grams array<string>")
+    read, fit = [], tabular.IDF._fit
+    monkeypatch.setattr(tabular.IDF, "_fit", lambda self, df: read.extend(df.inputFiles()) or fit(self, df))
+    model = tabular.fit_features(train)
+    assert read and all("gram-counts" in f for f in read)
+    assert sorted(model.stages[0].vocabulary) == list("abcde")
