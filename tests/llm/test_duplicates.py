@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsignal.llm.components import connected_components
-from newsignal.llm.embedding_dedup import near_duplicate_vectors
+from newsignal.llm.embedding_dedup import Caps, near_duplicate_vectors
 from newsignal.llm.ngram_join import ngram_classes
 from newsignal.llm.substring_dedup import remove_repeated_strings
 from tests.llm.odd_rows import odd_documents
@@ -102,6 +102,33 @@ def test_near_duplicate_vectors_equal_all_pairs(spark):
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def pairs_at(r, n, size, cosines):
+    """Two lists of unit vectors whose pairs have the given cosines."""
+    x, e = r.normal(size=(2, n, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    e -= (e * x).sum(1, keepdims=True) * x
+    e /= np.linalg.norm(e, axis=1, keepdims=True)
+    c = np.broadcast_to(cosines, n)[:, None]
+    return x, c * x + (1 - c**2) ** 0.5 * e
+
+
+@pytest.mark.parametrize("total", [1_000, 300_000, 10_000_000])
+def test_near_vectors_share_one_of_few_caps(total):
+    caps = Caps(48, total)
+    a, b = (caps.of(np.rint(x * 32767)) for x in pairs_at(np.random.default_rng(2), 1000, 48, 0.95))
+    assert caps.held <= 7 and a.shape == (1000, caps.held)
+    assert (a[:, :, None] == b[:, None, :]).any((1, 2)).mean() > 0.99
+
+
+def test_links_close_to_the_bound_are_exact(spark):
+    cosines = 0.95 + np.repeat([-1e-4, -1e-6, -1e-9, 1e-9, 1e-6, 1e-4], 10)
+    x, y = pairs_at(np.random.default_rng(4), 60, 32, cosines)
+    rows = [(i, v.tolist()) for i, v in enumerate([*x, *y])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == {i: int(cosines[i % 60] > 0.95) for i in range(120)}
+    assert {r.vec_id: r.component_id for r in got} == {i: i % 60 if cosines[i % 60] > 0.95 else i for i in range(120)}
+
+
 def test_connected_components_of_chains(spark):
     r = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(r.randrange(50, 90), r.randrange(50, 90)) for _ in range(25)]
