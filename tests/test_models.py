@@ -127,6 +127,17 @@ def test_candidates_share_their_features(spark, monkeypatch):
     assert len(fits) == 1
 
 
+def test_term_counts_are_stored_before_they_are_weighted(spark, monkeypatch):
+    # Made up: two labels with a word each.
+    rows = [("AB"[i % 2], ["xy"[i % 2], "z"], ("train", "train", "test")[i % 3]) for i in range(30)]
+    data = spark.createDataFrame(rows, "target string, terms array<string>, split string")
+    read, fit = [], TX.IDF._fit
+    monkeypatch.setattr(TX.IDF, "_fit", lambda self, df: read.extend(df.inputFiles()) or fit(self, df))
+    _, known = TX.fit_features(data)
+    assert read and all("text-counts" in f for f in [*read, *known.inputFiles()])
+    assert known.count() == 30
+
+
 def test_topics_are_fitted_on_stored_counts(spark, sf0001):
     _, _, counts, _ = topics._lda(spark, sf0001)
     assert all("topic-counts" in f for f in counts.inputFiles())
