@@ -138,6 +138,19 @@ def test_term_counts_are_stored_before_they_are_weighted(spark, monkeypatch):
     assert known.count() == 30
 
 
+def test_both_classifiers_learn_from_texts_cleaned_once(spark, sf0001, monkeypatch):
+    given = []
+
+    def train(spark, data_dir, target, name, processed=None):
+        given.append(processed)
+        return text_models.TextRun(None, name, None, None, "")
+
+    monkeypatch.setattr(text_models, "train_text", train)
+    text_models.text_classifiers(spark, sf0001)
+    assert len(given) == 2 and given[0] is given[1]
+    assert all("processed-texts" in f for f in given[0].inputFiles())
+
+
 def test_topics_are_fitted_on_stored_counts(spark, sf0001):
     _, _, counts, _ = topics._lda(spark, sf0001)
     assert all("topic-counts" in f for f in counts.inputFiles())
