@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from newsignal.operators.tagging import company_dictionary, tag_companies
+from newsignal.operators.tagging import company_dictionary, mention_pairs, tag_companies
 from newsignal.plans import articles, rankings
 from newsignal.sources import tables
 from tests import brute
@@ -85,3 +85,15 @@ def test_tagging_is_partition_invariant(spark, sf001):
     a = tag_companies(cur, d, 0).orderBy("news_id").collect()
     b = tag_companies(cur.repartition(3, F.col("title")), d).orderBy("news_id").collect()
     assert a == b
+
+
+def test_mentions_search_each_text_once(spark, capsys):
+    # Made-up company names and text for the test.
+    dictionary = spark.createDataFrame([("Acme", "ZA"), ("$Beta", "ZB"), ("Beta", "ZC"), ("Émile & Co.", "ZD")], "name string, symbol string")
+    docs = spark.createDataFrame(
+        [(1, "Acme’s $Beta", "x$Beta"), (2, None, "Émile & Co.; Émile & Co.."), (3, "none", None)], "news_id long, title string, content string"
+    )
+    pairs = mention_pairs(docs, dictionary)
+    assert sorted(map(tuple, pairs.collect())) == [(1, "ZA"), (1, "ZB"), (1, "ZC"), (2, "ZD")]
+    pairs.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
