@@ -16,6 +16,7 @@ from newsignal.functions.text import (
 )
 from newsignal.operators.market import moving_averages, price_change
 from newsignal.operators.ordering import global_row_number, rank_by_hash
+from newsignal.operators.preprocess import add_processed_tokens
 from newsignal.operators.ranking import impact_ranking
 from newsignal.operators.vocabulary import build_vocabulary, encode_sequences
 
@@ -37,6 +38,17 @@ def test_clean_text(spark, text, want):
     assert one(spark, clean_text(F.col("x")), text) == want
 
 
+def test_texts_are_cleaned_once_on_arrow_batches(spark, capsys):
+    # Made-up text with white space and letters outside ASCII.
+    texts = spark.createDataFrame([("Up\u2003a\x1cK\u00a0\u212a wwwx <b>\x85İ",)], "content string")
+    lemmas = spark.createDataFrame([("up", "rise")], "word string, lemma string")
+    processed = add_processed_tokens(texts, lemmas, stop_words=["a"]).drop("content")
+    assert tuple(processed.first()) == (["rise", "k", "k", "i"], "rise k k i")
+    processed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "regexp_replace" not in plan
+
+
 def test_symbols(spark):
     text = "CEO of AT&T buys BRK.A, IBM, IBM"
     assert one(spark, symbol_candidates(F.col("x")), text) == ["CEO", "AT", "T", "BRK", "A", "IBM", "IBM"]
