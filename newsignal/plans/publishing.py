@@ -26,7 +26,7 @@ def published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     """
     cur = materialize(spark, articles(spark, data_dir), "current-articles")
     tags = tag_companies(cur.select("news_id", "title", "content"), dictionary(spark, data_dir))
-    mentions = materialize(spark, tags.where(F.size("mentioned_companies") > 0), "mentions")
+    mentions = materialize(spark, tags, "mentions").where(F.size("mentioned_companies") > 0)  # filtered first, texts would be searched twice
     pairs = mentions.select("news_id", F.explode("mentioned_companies").alias("symbol"))
     scores = materialize(spark, latest_scores(tables.prediction_log(spark, data_dir)), "latest-scores")
     none = F.array().cast("array<string>")
