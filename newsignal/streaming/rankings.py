@@ -1,8 +1,8 @@
 """Continuously maintained ticker rankings, without reading earlier articles again.
 
 An article's share in the ranking is the tickers it mentions, its compound score
-and its label.  The stream's keyed state holds, for each article, the revision
-that counts now and its share.  A higher revision takes the old share back and
+and its label.  The stream's keyed state holds, for each article, the share of each
+of its revisions.  A higher revision takes the old share back and
 adds the new one; replays and late lower revisions change nothing.
 
 Each micro-batch adds these changes to a table of counts for each ticker, impact
@@ -13,12 +13,8 @@ shares are taken back: it is the largest one with a count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsignal.functions.sentiment import article_label
 from newsignal.functions.text import article_text
@@ -26,8 +22,6 @@ from newsignal.operators.ranking import _count_factor, rank_all, score_formula
 from newsignal.operators.tagging import NameIndex, name_index, tickers
 from newsignal.streaming.state import batch_dir, last_batch, start_on_disk
 
-SHARE = "revision int, symbols string, compound double, label string"
-CHANGE = "symbol string, compound double, label string, n long"
 COUNTS = "symbol string, impact double, label string, n long, sum_compound double"
 KEYS = ("symbol", "impact", "label")
 
@@ -46,28 +40,18 @@ def shares(articles: DataFrame, index: NameIndex) -> DataFrame:
     )
 
 
-def _replace_share(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an article's highest revision in ``state``; -1 for each ticker of the share it replaces, +1 for each new one."""
-    old = state.get if state.exists else None
-    newest = None
-    for rows in versions:
-        for row in rows[["revision", "symbols", "compound", "label"]].itertuples(index=False, name=None):
-            if newest is None or row[0] > newest[0]:
-                newest = row
-    if old is not None and newest[0] <= old[0]:
-        return
-    newest = (int(newest[0]), newest[1], None if pd.isna(newest[2]) else float(newest[2]), newest[3])
-    state.update(newest)
-    changes = [(s, x[2], x[3], n) for x, n in ((old, -1), (newest, 1)) if x for s in x[1].split("\n") if s]
-    if changes:
-        yield pd.DataFrame(changes, columns=["symbol", "compound", "label", "n"])
-
-
 def share_changes(stream: DataFrame, index: NameIndex) -> DataFrame:
     """What each micro-batch changes: a row for each ticker that an article's share loses (n = -1) or gains (1)."""
-    return shares(stream, index).groupBy("news_id").applyInPandasWithState(
-        _replace_share, CHANGE, SHARE, "append", GroupStateTimeout.NoTimeout
-    )
+    now = F.current_timestamp()  # one value for a whole micro-batch, also when it is repeated
+    versions = shares(stream, index).dropDuplicates(["news_id", "revision"]).withColumn("came", now)
+    known = versions.groupBy("news_id").agg(F.collect_list(F.struct("revision", "came", "symbols", "compound", "label")).alias("shares"))
+    # The highest revision of an article counts, before this batch and with it.
+    known = known.withColumn("now", now).select(
+        "now", F.array_max(F.filter("shares", lambda s: s["came"] != F.col("now"))).alias("old"), F.array_max("shares").alias("new")
+    ).where("new.came = now")
+    change = lambda share, n: F.struct(F.col(share).alias("share"), F.lit(n).cast("long").alias("n"))
+    changes = known.select(F.explode(F.array(change("old", -1), change("new", 1))).alias("c")).where("c.share.symbols <> ''")
+    return changes.select(F.explode(F.split("c.share.symbols", "\n")).alias("symbol"), "c.share.compound", "c.share.label", "c.n")
 
 
 def update_batch(changes: DataFrame, batch_id: int, state_dir: str) -> None:
@@ -109,7 +93,7 @@ def start_rankings(stream: DataFrame, state_dir: str, checkpoint_dir: str, dicti
                    trigger: dict | None = None):
     """Start the ranking query; the ranking table is replaced after every micro-batch."""
     index = name_index(dictionary, max_names=None)
-    writer = share_changes(stream, index).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+    writer = share_changes(stream, index).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda df, batch_id: update_batch(df, batch_id, state_dir)
     )
     return start_on_disk(writer.trigger(**(trigger or {"availableNow": True})))
