@@ -9,12 +9,8 @@ an article's own are complete when it comes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsignal.functions.text import article_text
 from newsignal.operators.tagging import NameIndex, name_index, tickers
@@ -24,24 +20,22 @@ LOOK_BACK_DAYS = 28
 LEAST_ARTICLES = 3
 TIMES_USUAL = 3
 
-ARRIVAL = "news_id long, ingested_at timestamp_ntz, symbols array<string>"
 COUNTS = "symbol string, day date, n long"
 ALERTS = "symbol string, day date, alerted_at timestamp_ntz, article_count long, prior_count long"
 
 
-def _first_delivery(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest row of an article that no earlier batch has brought; of equally early ones the lowest revision."""
-    if state.exists:
-        return
-    state.update((True,))
-    first = pd.concat([v.nsmallest(1, ["ingested_at", "revision"]) for v in versions]).nsmallest(1, ["ingested_at", "revision"])
-    yield first[["news_id", "ingested_at", "symbols"]]
-
-
 def arrivals(stream: DataFrame, index: NameIndex) -> DataFrame:
-    """Each article of ``stream`` once, with the tickers that its first delivery names."""
+    """Each article of ``stream`` once, with the tickers that its first delivery names.
+
+    That is the earliest row of the micro-batch that first brings it; of equally early ones the lowest revision.
+    """
+    now = F.current_timestamp()  # one value for a whole micro-batch, also when it is repeated
     tagged = stream.select("news_id", "revision", "ingested_at", tickers(index.matches(article_text("title", "content"))).alias("symbols"))
-    return tagged.groupBy("news_id").applyInPandasWithState(_first_delivery, ARRIVAL, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    seen = tagged.withColumn("came", now).groupBy("news_id").agg(
+        F.min_by(F.struct("ingested_at", "symbols"), F.struct("came", "ingested_at", "revision")).alias("first"),
+        F.min("came").alias("since"), F.max("came").alias("until"),
+    )
+    return seen.withColumn("now", now).where("since = now and until = now").select("news_id", "first.*")
 
 
 def alerts_of(mentions: DataFrame, before: DataFrame, counts: DataFrame, feed_start: DataFrame) -> DataFrame:
@@ -93,7 +87,7 @@ def update_batch(arrived: DataFrame, batch_id: int, state_dir: str) -> None:
 
 def start_alerts(stream: DataFrame, state_dir: str, checkpoint_dir: str, dictionary: DataFrame, trigger: dict | None = None):
     """Start the query that raises alerts; each is written by the micro-batch that brings its article."""
-    writer = arrivals(stream, name_index(dictionary, max_names=None)).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+    writer = arrivals(stream, name_index(dictionary, max_names=None)).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda df, batch_id: update_batch(df, batch_id, state_dir)
     )
     return start_on_disk(writer.trigger(**(trigger or {"availableNow": True})))
