@@ -19,6 +19,7 @@ from newsignal.operators.ordering import global_row_number, rank_by_hash
 from newsignal.operators.preprocess import add_processed_tokens
 from newsignal.operators.ranking import impact_ranking
 from newsignal.operators.vocabulary import build_vocabulary, encode_sequences
+from newsignal.plans import articles
 
 
 def one(spark, col, value, typ="string"):
@@ -148,3 +149,9 @@ def test_global_ranks_are_exact_and_partition_free(spark):
     h1 = {r.news_id: r.hash_rank for r in rank_by_hash(df.withColumnRenamed("id", "news_id"), "news_id", 42).collect()}
     h2 = {r.news_id: r.hash_rank for r in rank_by_hash(spark.range(0, 5000).withColumnRenamed("id", "news_id").repartition(3), "news_id", 42).collect()}
     assert h1 == h2 and sorted(h1.values()) == list(range(1, 5001))
+
+
+def test_tokens_are_totalled_without_a_row_for_each_article(spark, sf001):
+    df = spark.createDataFrame([(["b", "a", "b"],), ([],)], "t array<string>").select(articles.marked_tokens(F.col("t")).alias("m"))
+    assert [[tuple(x) for x in r.m] for r in df.collect()] == [[("a", 1), ("b", 1), ("b", 0)], []]
+    assert "Aggregate [news_id" not in articles.lemmatize(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
