@@ -9,6 +9,7 @@ from newsignal.functions import sentiment as S
 from newsignal.functions.dates import calendar_columns, parse_published_date
 from newsignal.functions.text import (
     clean_text,
+    clean_tokens,
     extract_symbols,
     financial_term_columns,
     merge_symbol,
@@ -155,3 +156,10 @@ def test_tokens_are_totalled_without_a_row_for_each_article(spark, sf001):
     df = spark.createDataFrame([(["b", "a", "b"],), ([],)], "t array<string>").select(articles.marked_tokens(F.col("t")).alias("m"))
     assert [[tuple(x) for x in r.m] for r in df.collect()] == [[("a", 1), ("b", 1), ("b", 0)], []]
     assert "Aggregate [news_id" not in articles.lemmatize(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stop_words_go_while_the_text_is_cleaned(spark):
+    df = spark.createDataFrame([("The Year-end <b>profit</b>, and THE profit",), ("the",), (None,)], "t string").select(clean_tokens("t").alias("w"))
+    assert [r.w for r in df.collect()] == [["yearend", "profit", "profit"], [], []]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan and plan.count("ArrowEvalPython") == 1
